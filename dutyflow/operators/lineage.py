@@ -48,3 +48,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint folder, for intermediate files."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as parquet under the checkpoint folder and read it back, so that the
+    several passes of a job over an expensive input (parsed CSV, say) do not recompute it.
+    Unlike a checkpoint the copy is columnar: later passes read only the columns they use."""
+    path = scratch_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -62,7 +62,16 @@ def order_statistics(
     df: DataFrame, key: str, positions: Callable[[int], Iterable[int]]
 ) -> tuple[int, dict[int, int]]:
     """Row count ``n`` and the exact value of integral column ``key`` at each 0-based position
-    ``positions(n)`` in ascending order (rows with a NULL key are not counted).
+    ``positions(n)`` in ascending order (rows with a NULL key are not counted)."""
+    n, ranked = ranked_order_statistics(df, key, positions)
+    return n, {p: v for p, (v, _) in ranked.items()}
+
+
+def ranked_order_statistics(
+    df: DataFrame, key: str, positions: Callable[[int], Iterable[int]]
+) -> tuple[int, dict[int, tuple[int, int]]]:
+    """As :func:`order_statistics`, each value paired with the number of rows whose key is
+    smaller than it.
 
     Each pass groups the rows of the still-open value ranges into HISTOGRAM_BUCKETS equal-width
     buckets and keeps the bucket that holds the wanted position; a range of at most LEAF_ROWS
@@ -72,13 +81,13 @@ def order_statistics(
     col = F.col(key)
     low, high, n = df.agg(F.min(col), F.max(col), F.count(col)).first()
     wanted = sorted({int(p) for p in positions(n) if 0 <= p < n})
-    found: dict[int, int] = {}
+    found: dict[int, tuple[int, int]] = {}
     # open searches: position -> (range low, range high, rows below range low)
     open_ranges = {p: (int(low), int(high), 0) for p in wanted}
     while open_ranges:
         leaves = {p: r for p, r in open_ranges.items() if r[0] == r[1]}
-        for p, (lo, _, _) in leaves.items():
-            found[p] = lo
+        for p, (lo, _, below) in leaves.items():
+            found[p] = (lo, below)
             del open_ranges[p]
         if not open_ranges:
             break
@@ -124,7 +133,9 @@ def order_statistics(
     return n, found
 
 
-def _resolve_small(df: DataFrame, key: str, small: dict[int, tuple[int, int, int]]) -> dict[int, int]:
+def _resolve_small(
+    df: DataFrame, key: str, small: dict[int, tuple[int, int, int]]
+) -> dict[int, tuple[int, int]]:
     """Positions whose value range holds at most LEAF_ROWS rows: fetch those keys and count."""
     col = F.col(key)
     spans = sorted({(lo, hi) for lo, hi, _ in small.values()})
@@ -136,5 +147,6 @@ def _resolve_small(df: DataFrame, key: str, small: dict[int, tuple[int, int, int
     out = {}
     for p, (lo, hi, below) in small.items():
         inside = [v for v in values if lo <= v <= hi]
-        out[p] = inside[p - below]
+        value = inside[p - below]
+        out[p] = (value, below + inside.index(value))
     return out

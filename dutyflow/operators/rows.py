@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dutyflow.operators.ordinal import dense_ordinal, order_statistics
+from dutyflow.operators.ordinal import dense_ordinal, order_statistics, ranked_order_statistics
 
 
 def project_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -44,6 +44,22 @@ def first_n(df: DataFrame, n: int, order: str = "row_no") -> DataFrame:
     return df
 
 
+def first_n_by(df: DataFrame, n: int, major: str, minor: str) -> DataFrame:
+    """All rows among the first ``n`` in (``major``, ``minor``) order, for a unique pair of
+    integral columns such as (file_id, record_no). The cut is found on ``major`` first and then,
+    inside the one ``major`` value that straddles it, on ``minor``; the result is a filter."""
+    total, ranked = ranked_order_statistics(df, major, lambda t: [n] if t > n else [])
+    if n not in ranked:
+        return df
+    value, below = ranked[n]
+    need = n - below
+    _, inner = order_statistics(df.where(F.col(major) == F.lit(value)), minor, lambda t: [need])
+    straddling = F.col(major) == F.lit(value)
+    if need in inner:
+        straddling = straddling & (F.col(minor) < F.lit(inner[need]))
+    return df.where((F.col(major) < F.lit(value)) | straddling)
+
+
 def row_range(
     df: DataFrame,
     bounds: Callable[[int], tuple[int, int]],

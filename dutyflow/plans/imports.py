@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dutyflow.functions.values import value_desc
+from dutyflow.functions.values import value_desc_multi
 from dutyflow.operators.aggregates import group_mean, mean_of_batch_means
 from dutyflow.operators.ordering import first_k, sort_desc
 from dutyflow.operators.ordinal import dense_ordinal
@@ -27,8 +27,6 @@ PREVIEW_ROWS = 5
 FIRST_N_LINES = 100_000
 WORKERS = 4
 
-REPORT_COLUMNS = ["section", "position", POSITION, ORIGIN, VALUE]
-
 
 # ---------------------------------------------------------------- the three tasks, on a DataFrame
 
@@ -50,29 +48,38 @@ def value_order(entries: DataFrame) -> DataFrame:
     return ranked.select("position", *entries.columns)
 
 
-def report_sections(entries: DataFrame, origin: str = DEFAULT_ORIGIN, means: DataFrame | None = None) -> DataFrame:
-    """The three answers as one table (section, position, row_no, origin, value).
+def report_sections(
+    entries: DataFrame,
+    origin: str = DEFAULT_ORIGIN,
+    means: DataFrame | None = None,
+    position: list[str] | None = None,
+) -> DataFrame:
+    """The three answers as one table (section, position, <file position>, origin, value).
 
     'filter': the first PREVIEW_ROWS matches in file order; 'aggregate': one row per origin
-    code in ascending code order (``means`` replaces the true means when given); 'sort': the
-    PREVIEW_ROWS highest-valued lines. Positions are 0-based within each section.
+    code in ascending code order (``means`` replaces the true means when given), with a NULL
+    file position; 'sort': the PREVIEW_ROWS highest-valued lines, ties in file order.
+    ``position`` names the columns that give the file order (``row_no`` by default).
+    Positions are 0-based within each section.
     """
-    narrow = entries.select(POSITION, ORIGIN, VALUE)
-    matches = first_k(origin_matches(narrow, origin), [F.col(POSITION).asc()], PREVIEW_ROWS)
+    at = position or [POSITION]
+    narrow = entries.select(*at, ORIGIN, VALUE)
+    matches = first_k(origin_matches(narrow, origin), [F.col(c).asc() for c in at], PREVIEW_ROWS)
     if means is None:
         means = group_mean(narrow, ORIGIN, VALUE)
-    aggregate = dense_ordinal(means, [F.col(ORIGIN).asc()], "position").withColumn(
-        POSITION, F.lit(None).cast("long")
-    )
-    best = first_k(narrow, value_desc(VALUE, POSITION), PREVIEW_ROWS)
+    aggregate = dense_ordinal(means, [F.col(ORIGIN).asc()], "position")
+    for c in at:
+        aggregate = aggregate.withColumn(c, F.lit(None).cast(entries.schema[c].dataType))
+    best = first_k(narrow, value_desc_multi(VALUE, at), PREVIEW_ROWS)
+    columns = ["section", "position", *at, ORIGIN, VALUE]
     parts = [
         matches.withColumn("section", F.lit("filter")),
         aggregate.withColumn("section", F.lit("aggregate")),
         best.withColumn("section", F.lit("sort")),
     ]
-    out = parts[0].select(*REPORT_COLUMNS)
+    out = parts[0].select(*columns)
     for part in parts[1:]:
-        out = out.unionByName(part.select(*REPORT_COLUMNS))
+        out = out.unionByName(part.select(*columns))
     return out.withColumn("position", F.col("position").cast("int"))
 
 
