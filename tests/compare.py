@@ -36,7 +36,14 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple(("~",) if x is None else (repr(type(x).__name__), str(x)) for x in row)
+    def one(x):
+        if x is None:
+            return ("~",)
+        if isinstance(x, tuple) and len(x) == 2 and x[0] == "f":
+            return ("f", f"{x[1]:.9e}")
+        return (type(x).__name__, str(x))
+
+    return tuple(one(x) for x in row)
 
 
 def _close(a, b, rel: float) -> bool:
