@@ -132,21 +132,37 @@ def rejection(count: Column, text: dict[str, Column]) -> Column:
     return reason
 
 
+def spread_files(entry_files: DataFrame) -> DataFrame:
+    """The file rows spread over the cluster's default parallelism when the input has fewer
+    splits than that (a few large row groups would otherwise parse in a few tasks). Large
+    inputs already have many splits and are left as they are, without a shuffle."""
+    spark = entry_files.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if entry_files.rdd.getNumPartitions() < target:
+        return entry_files.repartition(target, "file_id")
+    return entry_files
+
+
 def _parsed_records(entry_files: DataFrame) -> DataFrame:
     """One row per data record of every file: file_id, record_no, raw text, field count, the
     14 text fields and the quarantine reason (NULL for a loadable record)."""
-    per_file = entry_files.select("file_id", file_records(F.col("body")).alias("_records"))
+    per_file = spread_files(entry_files).select("file_id", file_records(F.col("body")).alias("_records"))
+    # Each record is parsed inside the array that is then exploded, so the parse runs once per
+    # record; the projections after the explode only read fields of the generated struct.
+    records = F.transform(
+        data_records(F.col("_records")), lambda r: F.struct(r.alias("raw_text"), parse_record(r).alias("p"))
+    )
     exploded = per_file.select(
         "file_id",
         has_expected_header(F.col("_records")).alias("_header_ok"),
-        F.posexplode(data_records(F.col("_records"))).alias("record_no", "raw_text"),
+        F.posexplode(records).alias("record_no", "_r"),
     )
     parsed = exploded.select(
         "file_id",
         F.col("record_no").cast("long").alias("record_no"),
-        "raw_text",
+        F.col("_r.raw_text").alias("raw_text"),
         "_header_ok",
-        parse_record(F.col("raw_text")).alias("_p"),
+        F.col("_r.p").alias("_p"),
     )
     texts = parsed.select(
         "file_id",
@@ -234,7 +250,7 @@ def write_ingest(entry_files: DataFrame, output_dir: str, mode: str = "errorifex
 def file_ingest_summary(entry_files: DataFrame) -> DataFrame:
     """Per received file: records (non-blank records after the header), rows loaded and
     records quarantined. Counted per file from its own records, without a shuffle."""
-    per_file = entry_files.select("file_id", "file_name", file_records(F.col("body")).alias("_records"))
+    per_file = spread_files(entry_files).select("file_id", "file_name", file_records(F.col("body")).alias("_records"))
     parsed = per_file.select(
         "file_id",
         "file_name",
