@@ -81,3 +81,9 @@ def format_fixed(c: Column, digits: int = 4) -> Column:
     return F.when(c.isNull(), F.lit(None).cast("string")).when(
         inexact, F.format_string(f"%.{digits}f", c)
     ).otherwise(exact)
+
+
+def cast_double(c: Column, strict: bool = True) -> Column:
+    """Numeric text as a double. Strict: malformed text fails the job (Spark's ANSI cast);
+    otherwise malformed text becomes NULL."""
+    return c.cast("double") if strict else c.try_cast("double")

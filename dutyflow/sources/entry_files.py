@@ -77,9 +77,18 @@ REASON_TOO_MANY_FIELDS = "too_many_fields"
 TEXT_SCHEMA_COLUMNS = ["file_id", "record_no"] + ENTRY_FILE_HEADER
 
 
-def file_records(body: Column) -> Column:
-    """The non-blank records of a Latin-1 CSV body, line endings removed, header included."""
-    text = F.decode(body, "ISO-8859-1")
+# Names under which the Latin-1 character set is commonly given, and Spark's name for it.
+ENCODING_ALIASES = {"latin-1": "ISO-8859-1", "latin1": "ISO-8859-1", "iso-8859-1": "ISO-8859-1"}
+
+
+def charset(encoding: str) -> str:
+    """Spark's name of a character set, accepting the usual Latin-1 aliases."""
+    return ENCODING_ALIASES.get(encoding.lower(), encoding)
+
+
+def file_records(body: Column, encoding: str = "latin-1") -> Column:
+    """The non-blank records of a CSV body, line endings removed, header included."""
+    text = F.decode(body, charset(encoding))
     raw = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
     stripped = F.transform(raw, lambda r: F.regexp_replace(r, RECORD_END_PATTERN, ""))
     return F.filter(stripped, lambda r: r != F.lit(""))
@@ -307,3 +316,19 @@ def infer_types(text_rows: DataFrame, columns: list[str] | None = None) -> DataF
         .otherwise(F.lit("string"))
     )
     return rows.select("column_name", inferred.alias("inferred_type"))
+
+
+SPARK_TYPES = {"bigint": "long", "double": "double", "boolean": "boolean", "string": "string"}
+
+
+def apply_inferred_types(text_rows: DataFrame, types: DataFrame) -> DataFrame:
+    """``text_rows`` (missing tokens already NULL) with each column cast to its type from
+    :func:`infer_types`. The type table has one row per column, so it is read on the driver to
+    build the projection; the cast itself runs on the executors."""
+    chosen = {r["column_name"]: r["inferred_type"] for r in types.collect()}
+    return text_rows.select(
+        *[
+            F.col(c).try_cast(SPARK_TYPES[chosen[c]]).alias(c) if c in chosen else F.col(c)
+            for c in text_rows.columns
+        ]
+    )
