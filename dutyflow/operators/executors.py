@@ -1,34 +1,47 @@
 """Making this package importable by the Python workers of Arrow-based tasks.
 
-``mapInPandas`` and ``applyInPandasWithState`` run functions of this package inside the
-executors' Python workers. When the package is not installed there, it is zipped once per
-application and handed to ``SparkContext.addPyFile``, which is what ``--py-files`` does at
-submit time; Spark then copies it to every executor, including ones that join later.
+``mapInPandas`` runs functions of this package inside the executors' Python workers. When the
+package is not installed there, it is zipped once per application into the shared checkpoint
+folder and handed to ``SparkContext.addPyFile``, which is what ``--py-files`` does at submit
+time; Spark then makes it available to every executor, including ones that join later.
 """
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
 
+from dutyflow.operators.lineage import scratch_folder
+
 _shipped: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _shipped:
-        return
+def _package_zip() -> bytes:
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    archive = os.path.join(tempfile.mkdtemp(prefix="dutyflow-pyfiles-"), "dutyflow.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
         for folder, _, files in os.walk(root):
             for name in files:
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     z.write(path, os.path.relpath(path, os.path.dirname(root)))
-    sc.addPyFile(archive)
+    return buffer.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    from dutyflow.sources.run_log_files import _filesystem_path
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _shipped:
+        return
+    folder = scratch_folder(spark, "pyfiles")
+    filesystem, base = _filesystem_path(folder)
+    filesystem.create_dir(base, recursive=True)
+    with filesystem.open_output_stream(f"{base}/dutyflow.zip") as out:
+        out.write(_package_zip())
+    sc.addPyFile(f"{folder}/dutyflow.zip")
     _shipped.add(app)
