@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dutyflow.plans import ingest as J
 from dutyflow.sources import entry_files as EF
-from tests.csv_reference import ingest_rows, scan_rows
+from tests.plain_csv import ingest_rows, scan_rows
 
 HEADER = ",".join(EF.ENTRY_FILE_HEADER)
 
