@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dutyflow.operators.joins import broadcast_if_small
 from dutyflow.operators.ordinal import dense_ordinal
 from dutyflow.operators.rows import first_n_by
 from dutyflow.sources import entry_files as EF
@@ -18,10 +19,22 @@ from dutyflow.sources import entry_files as EF
 
 def read_csv_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
     """One row per file under ``path`` matching ``glob``: file_id (0-based in path order),
-    file_name and body (the bytes)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
-    numbered = dense_ordinal(files.select("path", "content"), [F.col("path").asc()], "file_id")
-    return numbered.select(
+    file_name and body (the bytes).
+
+    Only the paths are sorted to number the files (the source skips the contents when they are
+    not selected); the numbers are then attached to the file rows through a broadcast of the
+    path table when its size allows, so file bodies are never shuffled."""
+
+    def files() -> DataFrame:
+        return (
+            spark.read.format("binaryFile")
+            .option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", "true")
+            .load(path)
+        )
+
+    numbered = dense_ordinal(files().select("path"), [F.col("path").asc()], "file_id")
+    return files().join(broadcast_if_small(numbered), "path").select(
         "file_id",
         F.regexp_extract(F.col("path"), r"([^/]+)$", 1).alias("file_name"),
         F.col("content").alias("body"),
