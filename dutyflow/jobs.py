@@ -14,13 +14,27 @@ from dutyflow.plans.ingest import entry_files
 from dutyflow.sources import entry_files as EF
 from dutyflow.sources.tables import POSITION
 
+# Jobs that take the origin code to look for.
+ORIGIN_JOBS = {"import-report", "origin-matches"}
 
-def write_origin_matches(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
-    """Task 1: write every CHN line; return the first five matches by row_no."""
-    imports.origin_filter_task(spark, tables_dir).write.parquet(output_dir)
+
+def write_origin_matches(
+    spark: SparkSession, tables_dir: str, output_dir: str, origin: str = imports.DEFAULT_ORIGIN
+) -> DataFrame:
+    """Task 1: write every line of the given origin; return the first five matches by row_no."""
+    entries = imports.import_entries(spark, tables_dir)
+    imports.origin_matches(entries, origin).write.parquet(output_dir)
     return spark.read.parquet(output_dir).orderBy(POSITION).limit(imports.PREVIEW_ROWS)
 
 
+def write_import_report(
+    spark: SparkSession, tables_dir: str, output_dir: str, origin: str = imports.DEFAULT_ORIGIN
+) -> DataFrame:
+    """The three answers for ``origin`` as one table, written and returned in section order."""
+    imports.import_report(spark, tables_dir, origin).write.parquet(output_dir)
+    return spark.read.parquet(output_dir).orderBy("section", "position")
+
+
 def write_country_means(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
     """Task 2: write the mean value per origin code, files in code order."""
     imports.country_mean_task(spark, tables_dir).write.parquet(output_dir)
@@ -80,6 +94,7 @@ def write_sorted_batches(spark: SparkSession, tables_dir: str, output_dir: str)
 
 
 JOBS = {
+    "import-report": write_import_report,
     "origin-matches": write_origin_matches,
     "country-means": write_country_means,
     "value-order": write_value_order,

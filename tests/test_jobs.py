@@ -29,3 +29,13 @@ def test_writing_jobs(spark, small_dir):
     jobs.write_timing_report(spark, small_dir, f"{root}/timing")
     jobs.write_step_durations(spark, small_dir, f"{root}/durations")
     jobs.write_country_means(spark, small_dir, f"{root}/means")
+    report = jobs.write_import_report(spark, small_dir, f"{root}/report", origin="USA").collect()
+    assert {r.countryorigin_iso3 for r in report if r.section == "filter"} == {"USA"}
+
+
+def test_command_line(spark, small_dir):
+    from dutyflow.__main__ import main
+
+    root = tempfile.mkdtemp(prefix="cli-test-")
+    main(["origin-matches", "--tables", small_dir, "--output", f"{root}/m", "--origin", "JPN"])
+    assert {r.countryorigin_iso3 for r in spark.read.parquet(f"{root}/m").collect()} == {"JPN"}
