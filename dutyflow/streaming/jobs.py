@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -51,11 +51,13 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _per_batch(writes: Callable[[DataFrame, int], None]):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        writes(batch, batch_id)
+def _snapshot_writer(output: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch handler that writes each micro-batch's complete table as its snapshot."""
 
-    return handle
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, output, batch_id)
+
+    return write
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -114,9 +116,7 @@ def country_means_stream(lines: DataFrame, output: str, checkpoint: str, availab
     result = sums.select(
         ORIGIN, "lines", F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias(VALUE)
     )
-    writer = result.writeStream.outputMode("complete").foreachBatch(
-        _per_batch(lambda df, bid: _write_batch(df, output, bid))
-    )
+    writer = result.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(output))
     return _start(writer, checkpoint, available_now)
 
 
@@ -136,9 +136,7 @@ def daily_country_means_stream(
         "lines",
         F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("mean_value"),
     )
-    writer = result.writeStream.outputMode("complete").foreachBatch(
-        _per_batch(lambda df, bid: _write_batch(df, output, bid))
-    )
+    writer = result.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(output))
     return _start(writer, checkpoint, available_now)
 
 
@@ -157,19 +155,13 @@ def top_values_stream(
         if previous is not None:
             candidates = candidates.unionByName(previous.select(POSITION, ORIGIN, VALUE))
         best = candidates.orderBy(*order).limit(k)
-        ranked = best.withColumn("rank", F.row_number().over(_window(order)).cast("int"))
+        ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
         _write_batch(ranked.select("rank", POSITION, ORIGIN, VALUE), output, batch_id)
 
     writer = lines.writeStream.foreachBatch(update)
     return _start(writer, checkpoint, available_now)
 
 
-def _window(order):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*order)
-
-
 # ---------------------------------------------------------------- raw files
 
 
