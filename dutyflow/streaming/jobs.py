@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -215,24 +215,39 @@ def timing_report_stream(
 # ---------------------------------------------------------------- checkpoint events
 
 
+# Stored checkpoint events are filed under this many run buckets, so a micro-batch reads only
+# the buckets of the runs it touches.
+RUN_BUCKETS = 256
+
+
+def _run_bucket() -> Column:
+    return F.pmod(F.xxhash64(F.col("run_id")), F.lit(RUN_BUCKETS)).cast("int")
+
+
 def checkpoint_durations_stream(
     events: DataFrame, events_output: str, durations_output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Step durations from events arriving out of order.
 
-    Each micro-batch stores its events (``events_output``), then recomputes the durations of
-    only the runs it touched, from all stored events of those runs, and writes them as that
-    micro-batch's corrections (``durations_output``). A late event therefore changes the
-    duration of the event after it. :func:`read_corrected_durations` keeps, per event, the
-    newest correction.
+    Each micro-batch stores its events (``events_output``, filed by run bucket), then recomputes
+    the durations of only the runs it touched, from all stored events of those runs, and writes
+    them as that micro-batch's corrections (``durations_output``). A late event therefore changes
+    the duration of the event after it. Reading the stored events is pruned to the buckets of
+    the touched runs. :func:`read_corrected_durations` keeps, per event, the newest correction.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _write_batch(batch.select(*EVENT_COLUMNS, "logged_at"), events_output, batch_id)
-        touched = batch.select("run_id").distinct()
-        stored = spark.read.parquet(events_output).where(F.col(BATCH_COLUMN) <= F.lit(batch_id))
-        affected = stored.join(touched, "run_id", "left_semi")
+        target = f"{events_output.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+        batch.select(*EVENT_COLUMNS, "logged_at", _run_bucket().alias("run_bucket")).write.mode(
+            "overwrite"
+        ).partitionBy("run_bucket").parquet(target)
+        touched = batch.select("run_id", _run_bucket().alias("run_bucket")).distinct()
+        buckets = [r[0] for r in touched.select("run_bucket").distinct().collect()]
+        stored = spark.read.parquet(events_output).where(
+            (F.col(BATCH_COLUMN) <= F.lit(batch_id)) & F.col("run_bucket").isin(buckets)
+        )
+        affected = stored.join(touched, ["run_bucket", "run_id"], "left_semi")
         recomputed = step_durations(
             distinct_events(affected).select(*EVENT_COLUMNS), "run_id", "ts", "checkpoint_id"
         )
