@@ -41,8 +41,10 @@ def read_csv_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataF
     )
 
 
-def read_import_csv(spark: SparkSession, path: str, first: int | None = None) -> DataFrame:
+def read_import_csv(
+    spark: SparkSession, path: str, first: int | None = None, encoding: str = "latin-1"
+) -> DataFrame:
     """Typed declaration rows of the CSV files under ``path`` (missing tokens NULL, malformed
     records left out), optionally only the ``first`` records in file order."""
-    rows = EF.ingest_entry_files(read_csv_files(spark, path))
+    rows = EF.ingest_entry_files(read_csv_files(spark, path), encoding)
     return first_n_by(rows, first, "file_id", "record_no") if first is not None else rows

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dutyflow.functions.missing import null_if_missing
-from dutyflow.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN
+from dutyflow.functions.text import BOOLEAN_PATTERN, DECIMAL_PATTERN, FLOAT_PATTERN, INTEGER_PATTERN
 
 # The header every received file starts with: the 14 field names, in file order.
 ENTRY_FILE_HEADER: list[str] = [
@@ -74,8 +74,6 @@ _PARSE_SCHEMA = ", ".join(f"`f{i}` STRING" for i in range(len(ENTRY_FILE_HEADER)
 REASON_BAD_HEADER = "bad_header"
 REASON_TOO_MANY_FIELDS = "too_many_fields"
 
-TEXT_SCHEMA_COLUMNS = ["file_id", "record_no"] + ENTRY_FILE_HEADER
-
 
 # Names under which the Latin-1 character set is commonly given, and Spark's name for it.
 ENCODING_ALIASES = {"latin-1": "ISO-8859-1", "latin1": "ISO-8859-1", "iso-8859-1": "ISO-8859-1"}
@@ -110,8 +108,9 @@ def field_count(record: Column) -> Column:
 
 
 def parse_record(record: Column) -> Column:
-    """A record as a struct: ``fields`` (the header's fields as text, unquoted, a doubled quote
-    read as one, an empty field as '' and a missing trailing field as NULL) and ``count``."""
+    """A record as a struct: ``parsed`` (the fields as text f0, f1, ..., unquoted, a doubled
+    quote read as one; an empty field and an absent one both NULL here) and ``count``, the
+    number of fields, which :func:`record_text_fields` uses to tell the two apart."""
     parsed = F.from_csv(record, _PARSE_SCHEMA, CSV_RECORD_OPTIONS)
     count = field_count(record)
     return F.struct(parsed.alias("parsed"), count.alias("count"))
@@ -152,10 +151,10 @@ def spread_files(entry_files: DataFrame) -> DataFrame:
     return entry_files
 
 
-def _parsed_records(entry_files: DataFrame) -> DataFrame:
+def _parsed_records(entry_files: DataFrame, encoding: str = "latin-1") -> DataFrame:
     """One row per data record of every file: file_id, record_no, raw text, field count, the
     14 text fields and the quarantine reason (NULL for a loadable record)."""
-    per_file = spread_files(entry_files).select("file_id", file_records(F.col("body")).alias("_records"))
+    per_file = spread_files(entry_files).select("file_id", file_records(F.col("body"), encoding).alias("_records"))
     # Each record is parsed inside the array that is then exploded, so the parse runs once per
     # record; the projections after the explode only read fields of the generated struct.
     records = F.transform(
@@ -187,11 +186,11 @@ def _parsed_records(entry_files: DataFrame) -> DataFrame:
     )
 
 
-def csv_scan(entry_files: DataFrame) -> DataFrame:
+def csv_scan(entry_files: DataFrame, encoding: str = "latin-1") -> DataFrame:
     """Every record of every file as 14 text fields, exactly as written (no trimming and no
     missing-token handling; an empty field is the empty string, a missing trailing field NULL).
     Records with more fields than the header, and files without the expected header, are left out."""
-    parsed = _parsed_records(entry_files)
+    parsed = _parsed_records(entry_files, encoding)
     kept = parsed.where(F.col("_header_ok") & (F.col("_count") <= F.lit(len(ENTRY_FILE_HEADER))))
     return kept.select("file_id", "record_no", *ENTRY_FILE_HEADER)
 
@@ -218,10 +217,10 @@ def typed_fields(text: dict[str, Column]) -> list[Column]:
     return out
 
 
-def ingest_with_outcome(entry_files: DataFrame) -> DataFrame:
+def ingest_with_outcome(entry_files: DataFrame, encoding: str = "latin-1") -> DataFrame:
     """Every data record with ``outcome`` ('loaded' or 'quarantined'), its typed fields, the raw
     record text and the quarantine reason, so one pass can write both tables."""
-    parsed = _parsed_records(entry_files)
+    parsed = _parsed_records(entry_files, encoding)
     return parsed.select(
         F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("quarantined")).alias("outcome"),
         "file_id",
@@ -232,34 +231,38 @@ def ingest_with_outcome(entry_files: DataFrame) -> DataFrame:
     )
 
 
-def ingest_entry_files(entry_files: DataFrame) -> DataFrame:
+def ingest_entry_files(entry_files: DataFrame, encoding: str = "latin-1") -> DataFrame:
     """Typed declaration rows of every well-formed record (resent files included)."""
     return (
-        ingest_with_outcome(entry_files)
+        ingest_with_outcome(entry_files, encoding)
         .where(F.col("outcome") == "loaded")
         .select("file_id", "record_no", *ENTRY_FILE_HEADER)
     )
 
 
-def quarantined_records(entry_files: DataFrame) -> DataFrame:
+def quarantined_records(entry_files: DataFrame, encoding: str = "latin-1") -> DataFrame:
     """Records set aside: file_id, record_no, raw text and reason."""
     return (
-        ingest_with_outcome(entry_files)
+        ingest_with_outcome(entry_files, encoding)
         .where(F.col("outcome") == "quarantined")
         .select("file_id", "record_no", "raw_text", "reason")
     )
 
 
-def write_ingest(entry_files: DataFrame, output_dir: str, mode: str = "errorifexists") -> None:
+def write_ingest(
+    entry_files: DataFrame, output_dir: str, mode: str = "errorifexists", encoding: str = "latin-1"
+) -> None:
     """Parse every file once and write loaded rows and quarantined records side by side, as
     ``<output_dir>/outcome=loaded`` and ``<output_dir>/outcome=quarantined``."""
-    ingest_with_outcome(entry_files).write.mode(mode).partitionBy("outcome").parquet(output_dir)
+    ingest_with_outcome(entry_files, encoding).write.mode(mode).partitionBy("outcome").parquet(output_dir)
 
 
-def file_ingest_summary(entry_files: DataFrame) -> DataFrame:
+def file_ingest_summary(entry_files: DataFrame, encoding: str = "latin-1") -> DataFrame:
     """Per received file: records (non-blank records after the header), rows loaded and
     records quarantined. Counted per file from its own records, without a shuffle."""
-    per_file = spread_files(entry_files).select("file_id", "file_name", file_records(F.col("body")).alias("_records"))
+    per_file = spread_files(entry_files).select(
+        "file_id", "file_name", file_records(F.col("body"), encoding).alias("_records")
+    )
     parsed = per_file.select(
         "file_id",
         "file_name",
@@ -287,8 +290,6 @@ def infer_types(text_rows: DataFrame, columns: list[str] | None = None) -> DataF
     """One row per column: the narrowest type that every non-null value fits, in the order
     bigint, double (decimals, inf, infinity), boolean (true/false in any case), string. A
     column without values is double. One aggregation pass over the rows."""
-    from dutyflow.functions.text import BOOLEAN_PATTERN, FLOAT_PATTERN
-
     names = columns or ENTRY_FILE_HEADER
     checks = []
     for name in names:

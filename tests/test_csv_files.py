@@ -52,3 +52,11 @@ def test_inferred_types_applied(spark):
 def test_cast_double(spark):
     df = spark.createDataFrame([("1.5",), ("1.2.3",)], "t string")
     assert [r[0] for r in df.select(cast_double(F.col("t"), strict=False)).collect()] == [1.5, None]
+
+
+def test_utf8_files(spark):
+    root = tempfile.mkdtemp(prefix="csv-utf8-")
+    with open(os.path.join(root, "u.csv"), "wb") as f:
+        f.write((HEADER + "\nE9,1,2019-01-01,P01,1,CAFÉ €,CHN,CHN,I,1.5,1,1,USD,1\n").encode("utf-8"))
+    rows = read_import_csv(spark, root, encoding="UTF-8").collect()
+    assert rows[0].goods_description == "CAFÉ €"
