@@ -45,7 +45,7 @@ def write_value_order(spark: SparkSession, tables_dir: str, output_dir: str) ->
     """Task 3: write every line with its position, globally sorted: the part files, in name
     order, hold consecutive position ranges (the numbering keeps the sort's partitions). Returns
     the first five rows."""
-    imports.value_sort_task(spark, tables_dir).write.parquet(output_dir)
+    imports.value_order_sorted(imports.import_entries(spark, tables_dir)).write.parquet(output_dir)
     return spark.read.parquet(output_dir).where(F.col("position") < imports.PREVIEW_ROWS).orderBy("position")
 
 

@@ -25,6 +25,21 @@ def sort_desc(df: DataFrame, value: str, tie_break: str | list[str] = "row_no",
     return dense_ordinal(df, value_desc_multi(value, ties), name)
 
 
+def sort_positions(
+    df: DataFrame, value: str, tie_break: str | list[str] = "row_no", name: str = "position"
+) -> DataFrame:
+    """Every row plus ``name`` as :func:`sort_desc` numbers it, for rows identified by
+    ``tie_break`` (unique, never NULL). Only the sort key (value and tie-break) is sorted and checkpointed;
+    the positions are then joined back to the whole rows on the tie-break. Unlike
+    :func:`sort_desc` the result is not laid out in sorted order, but the checkpoint holds a few
+    columns instead of every column, and the full rows cross the network at most once (not at
+    all when the positions are small enough for the planner to broadcast)."""
+    ties = [tie_break] if isinstance(tie_break, str) else tie_break
+    keys = df.select(*ties, value)
+    ranked = dense_ordinal(keys, value_desc_multi(value, ties), name).select(*ties, name)
+    return df.join(ranked, ties)
+
+
 def top_k(
     df: DataFrame,
     value: str,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dutyflow.functions.values import value_desc_multi
 from dutyflow.operators.aggregates import group_mean, mean_of_batch_means
-from dutyflow.operators.ordering import first_k, sort_desc
+from dutyflow.operators.ordering import first_k, sort_desc, sort_positions
 from dutyflow.operators.ordinal import dense_ordinal
 from dutyflow.operators.rows import assign_batches, filter_equals, first_n
 from dutyflow.sources.tables import IMPORT_ENTRY_COLUMNS, ORIGIN, POSITION, VALUE, import_entries
@@ -43,7 +43,14 @@ def country_means(entries: DataFrame) -> DataFrame:
 
 def value_order(entries: DataFrame) -> DataFrame:
     """Task 3: every line with ``position``, its place by value descending (NULL/NaN last,
-    ties by row_no)."""
+    ties by row_no). Only (row_no, value) is sorted; see :func:`sort_positions`."""
+    ranked = sort_positions(entries, VALUE, POSITION, "position")
+    return ranked.select("position", *entries.columns)
+
+
+def value_order_sorted(entries: DataFrame) -> DataFrame:
+    """As :func:`value_order`, laid out in position order across partitions, for writing the
+    extract globally sorted."""
     ranked = sort_desc(entries, VALUE, POSITION, "position")
     return ranked.select("position", *entries.columns)
 
