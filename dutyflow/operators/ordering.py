@@ -15,7 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dutyflow.functions.values import value_desc_multi
-from dutyflow.operators.ordinal import dense_ordinal
+from dutyflow.operators.ordinal import counted_dense_ordinal, dense_ordinal
+
+# Positions of at most this many rows (a few bytes each) are broadcast to the full rows instead
+# of shuffling both sides of the join.
+POSITIONS_BROADCAST_ROWS = 1_000_000
 
 
 def sort_desc(df: DataFrame, value: str, tie_break: str | list[str] = "row_no", name: str = "position") -> DataFrame:
@@ -36,7 +40,10 @@ def sort_positions(
     all when the positions are small enough for the planner to broadcast)."""
     ties = [tie_break] if isinstance(tie_break, str) else tie_break
     keys = df.select(*ties, value)
-    ranked = dense_ordinal(keys, value_desc_multi(value, ties), name).select(*ties, name)
+    ranked, rows = counted_dense_ordinal(keys, value_desc_multi(value, ties), name)
+    ranked = ranked.select(*ties, name)
+    if rows <= POSITIONS_BROADCAST_ROWS:
+        ranked = F.broadcast(ranked)
     return df.join(ranked, ties)
 
 

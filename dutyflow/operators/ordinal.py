@@ -4,7 +4,7 @@ Two building blocks:
 
 * :func:`dense_ordinal` numbers every row 0..n-1 in a total order. The table is range-sorted
   across all partitions, checkpointed, and each row's ordinal is the number of rows in earlier
-  partitions (a prefix sum over one count per partition, broadcast back) plus its index inside
+  partitions (a running sum over one count per partition, broadcast back) plus its index inside
   its own partition.
 * :func:`order_statistics` finds the exact values at given positions of an integral column
   (the row_no at position q, 2q, ... for batches; the cut for "first n rows"). It narrows the
@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dutyflow.operators.lineage import reliable_checkpoint
@@ -36,6 +36,16 @@ def dense_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal") ->
     ``order`` must be a total order (end it with a unique column) for the numbering to be
     deterministic. Ordinals are dense and independent of the input's partitioning.
     """
+    return counted_dense_ordinal(df, order, name)[0]
+
+
+def counted_dense_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal") -> tuple[DataFrame, int]:
+    """As :func:`dense_ordinal`, also returning the row count.
+
+    The rows are range-sorted and checkpointed; their per-partition counts (one row per
+    partition, so bounded by the partition count, not the data) are read on the driver, turned
+    into running offsets and broadcast back to the partitions.
+    """
     ordered = reliable_checkpoint(df.orderBy(*order))
     part = F.spark_partition_id()
     tagged = ordered.select(
@@ -43,15 +53,20 @@ def dense_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal") ->
         part.alias("_part"),
         (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias("_index"),
     )
-    sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    if ordered.rdd.getNumPartitions() <= OFFSETS_BROADCAST_LIMIT:
-        offsets = F.broadcast(offsets)
-    return tagged.join(offsets, "_part").select(
+    sizes = sorted(ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).collect())
+    offsets, total = [], 0
+    for row in sizes:
+        offsets.append((row["_part"], total))
+        total += row["_rows"]
+    spark = df.sparkSession
+    table = spark.createDataFrame(offsets, "_part int, _offset long")
+    if len(offsets) <= OFFSETS_BROADCAST_LIMIT:
+        table = F.broadcast(table)
+    numbered = tagged.join(table, "_part").select(
         *[F.col(c) for c in ordered.columns],
         (F.col("_offset") + F.col("_index")).alias(name),
     )
+    return numbered, total
 
 
 def _bucket_of(key: str, low: int, width: int) -> Column:
