@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -38,10 +39,20 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _shipped:
         return
+    archive = _package_zip()
     folder = scratch_folder(spark, "pyfiles")
-    filesystem, base = _filesystem_path(folder)
-    filesystem.create_dir(base, recursive=True)
-    with filesystem.open_output_stream(f"{base}/dutyflow.zip") as out:
-        out.write(_package_zip())
-    sc.addPyFile(f"{folder}/dutyflow.zip")
+    try:
+        filesystem, base = _filesystem_path(folder)
+        filesystem.create_dir(base, recursive=True)
+        with filesystem.open_output_stream(f"{base}/dutyflow.zip") as out:
+            out.write(archive)
+        location = f"{folder}/dutyflow.zip"
+    except (OSError, ImportError, ValueError):
+        # The shared folder is not writable from Python here (no client library for its
+        # filesystem): hand Spark a copy on the driver instead, which it serves to executors.
+        local = os.path.join(tempfile.mkdtemp(prefix="dutyflow-pyfiles-"), "dutyflow.zip")
+        with open(local, "wb") as out:
+            out.write(archive)
+        location = local
+    sc.addPyFile(location)
     _shipped.add(app)
