@@ -27,6 +27,12 @@ def split_from(c: Column, marker: str) -> Column:
     return F.when(pos > 0, c.substr(pos, F.length(c))).otherwise(F.lit(""))
 
 
+def split_at_marker(c: Column, marker: str) -> Column:
+    """Both parts of the text around the first ``marker``: a struct (before, from), where
+    ``from`` keeps the marker and is empty when the marker is absent."""
+    return F.struct(split_before(c, marker).alias("before"), split_from(c, marker).alias("from"))
+
+
 def extract_all(c: Column, pattern: str, group: int = 1) -> Column:
     """Every capture of ``group`` of ``pattern`` in text order, as an array of strings."""
     return F.regexp_extract_all(c, F.lit(pattern), group)

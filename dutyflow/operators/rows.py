@@ -122,3 +122,27 @@ def assign_batches(df: DataFrame, batches: int = 4, order: str = "row_no", name:
 def row_ordinal(df: DataFrame, order: str = "row_no", name: str = "ordinal") -> DataFrame:
     """``df`` renumbered densely from 0 in ``order`` (a unique column)."""
     return dense_ordinal(df, [F.col(order).asc()], name)
+
+
+def align_by_position(
+    df: DataFrame, label: str, labels: list[str], arrays: dict[str, Column], keep: list[str] | None = None
+) -> DataFrame:
+    """One row per input row and list position: ``position`` (0-based), ``label`` (the i-th of
+    ``labels``) and, for each output name in ``arrays``, the i-th element of that array. Every
+    array must have exactly ``len(labels)`` elements; otherwise the job fails with an error
+    naming the array, since pairing lists of different lengths has no answer."""
+    n = len(labels)
+    checked = {}
+    for name, values in arrays.items():
+        checked[name] = F.when(
+            F.size(values) == F.lit(n), values
+        ).otherwise(F.raise_error(F.concat(F.lit(f"{name} does not have {n} elements: "), F.to_json(values))))
+    rows = [
+        F.struct(
+            F.lit(i).alias("position"),
+            F.lit(text).alias(label),
+            *[F.get(values, i).alias(name) for name, values in checked.items()],
+        )
+        for i, text in enumerate(labels)
+    ]
+    return df.select(*(keep or []), F.inline(F.array(*rows)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dutyflow.functions.text import extract_all, format_fixed, is_decimal_text, split_before, split_from
 from dutyflow.operators.ordering import top_k
+from dutyflow.operators.rows import align_by_position
 from dutyflow.sources.tables import read_table
 
 PARALLEL_MARKER = "=== Parallel"
@@ -34,14 +35,17 @@ def run_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "run_logs")
 
 
-def with_timing_lists(logs: DataFrame, log: str = "log") -> DataFrame:
-    """``logs`` plus has_marker, sequential_timings and parallel_timings (texts, unparsed)."""
+def with_timing_lists(
+    logs: DataFrame, log: str = "log", marker: str = PARALLEL_MARKER, pattern: str = TIMING_PATTERN
+) -> DataFrame:
+    """``logs`` plus has_marker, sequential_timings and parallel_timings (texts, unparsed):
+    every capture of ``pattern`` before and from the first ``marker``."""
     text = F.col(log)
     return logs.select(
         "*",
-        (F.instr(text, PARALLEL_MARKER) > 0).alias("has_marker"),
-        extract_all(split_before(text, PARALLEL_MARKER), TIMING_PATTERN).alias("sequential_timings"),
-        extract_all(split_from(text, PARALLEL_MARKER), TIMING_PATTERN).alias("parallel_timings"),
+        (F.instr(text, marker) > 0).alias("has_marker"),
+        extract_all(split_before(text, marker), pattern).alias("sequential_timings"),
+        extract_all(split_from(text, marker), pattern).alias("parallel_timings"),
     )
 
 
@@ -49,10 +53,10 @@ def _all_decimal(timings: Column) -> Column:
     return F.forall(timings, is_decimal_text)
 
 
-def invalid_reason(lists: DataFrame, log: str = "log") -> Column:
+def invalid_reason(lists: DataFrame, log: str = "log", tasks: int = len(TASKS)) -> Column:
     """The first reason a run's log cannot give a timing table, NULL for a valid run."""
     seq, par = F.col("sequential_timings"), F.col("parallel_timings")
-    n = len(TASKS)
+    n = tasks
     return (
         F.when(F.col(log).isNull(), F.lit(REASON_NULL_LOG))
         .when(~F.col("has_marker"), F.lit(REASON_NO_MARKER))
@@ -61,33 +65,37 @@ def invalid_reason(lists: DataFrame, log: str = "log") -> Column:
     )
 
 
-def classified_runs(logs: DataFrame) -> DataFrame:
+def classified_runs(
+    logs: DataFrame, marker: str = PARALLEL_MARKER, pattern: str = TIMING_PATTERN, tasks: int = len(TASKS)
+) -> DataFrame:
     """Every run with its timing lists and ``reason`` (NULL when valid)."""
-    lists = with_timing_lists(logs)
-    return lists.withColumn("reason", invalid_reason(lists))
-
-
-def timing_rows(logs: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """For each valid run, positions 0..2 (the tasks, i-th timing of each section) and position
-    3 (TOTAL, the sums). ``keep`` names run columns to carry along (such as host)."""
-    carried = keep or []
-    valid = classified_runs(logs).where(F.col("reason").isNull())
-    seq = [F.get(F.col("sequential_timings"), i).cast("double") for i in range(len(TASKS))]
-    par = [F.get(F.col("parallel_timings"), i).cast("double") for i in range(len(TASKS))]
-
-    def row(position: int, task: str, s: Column, p: Column) -> Column:
-        return F.struct(
-            F.lit(position).alias("position"),
-            F.lit(task).alias("task"),
-            s.alias("sequential_seconds"),
-            p.alias("parallel_seconds"),
-        )
-
-    rows = [row(i, task, seq[i], par[i]) for i, task in enumerate(TASKS)]
-    rows.append(row(len(TASKS), TOTAL_TASK, seq[0] + seq[1] + seq[2], par[0] + par[1] + par[2]))
-    return valid.select("run_id", *carried, F.inline(F.array(*rows))).withColumn(
-        "position", F.col("position").cast("int")
-    )
+    lists = with_timing_lists(logs, "log", marker, pattern)
+    return lists.withColumn("reason", invalid_reason(lists, "log", tasks))
+
+
+def timing_rows(
+    logs: DataFrame,
+    keep: list[str] | None = None,
+    tasks: list[str] | None = None,
+    marker: str = PARALLEL_MARKER,
+    pattern: str = TIMING_PATTERN,
+) -> DataFrame:
+    """For each valid run, one row per task (position 0.., the i-th timing of each section)
+    and a TOTAL row with the sums. ``keep`` names run columns to carry along (such as host);
+    ``tasks``, ``marker`` and ``pattern`` describe the log format."""
+    names = tasks or TASKS
+    valid = classified_runs(logs, marker, pattern, len(names)).where(F.col("reason").isNull())
+    seconds = {
+        "sequential_seconds": F.transform("sequential_timings", lambda t: t.cast("double")),
+        "parallel_seconds": F.transform("parallel_timings", lambda t: t.cast("double")),
+    }
+    total_label = [*names, TOTAL_TASK]
+    with_totals = {
+        name: F.concat(values, F.array(F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)))
+        for name, values in seconds.items()
+    }
+    rows = align_by_position(valid, "task", total_label, with_totals, ["run_id", *(keep or [])])
+    return rows.select("run_id", *(keep or []), F.col("position").cast("int"), "task", *seconds)
 
 
 # ---------------------------------------------------------------- jobs

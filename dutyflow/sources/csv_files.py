@@ -48,3 +48,13 @@ def read_import_csv(
     records left out), optionally only the ``first`` records in file order."""
     rows = EF.ingest_entry_files(read_csv_files(spark, path), encoding)
     return first_n_by(rows, first, "file_id", "record_no") if first is not None else rows
+
+
+def csv_scan(spark: SparkSession, path: str, encoding: str = "latin-1") -> DataFrame:
+    """The records of the CSV files under ``path`` as text fields, exactly as written."""
+    return EF.csv_scan(read_csv_files(spark, path), encoding)
+
+
+def scan_first_n(spark: SparkSession, path: str, n: int, encoding: str = "latin-1") -> DataFrame:
+    """The first ``n`` well-formed records of the CSV files under ``path``, in file order."""
+    return read_import_csv(spark, path, first=n, encoding=encoding)

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dutyflow.functions.missing import null_if_missing
+from dutyflow.functions.missing import MISSING_TOKENS, null_if_missing
 from dutyflow.functions.text import BOOLEAN_PATTERN, DECIMAL_PATTERN, FLOAT_PATTERN, INTEGER_PATTERN
 
 # The header every received file starts with: the 14 field names, in file order.
@@ -195,11 +195,14 @@ def csv_scan(entry_files: DataFrame, encoding: str = "latin-1") -> DataFrame:
     return kept.select("file_id", "record_no", *ENTRY_FILE_HEADER)
 
 
-def normalize_missing(text_rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """The 14 text fields with the missing-value tokens turned into NULL; other text unchanged."""
+def normalize_missing(
+    text_rows: DataFrame, columns: list[str] | None = None, tokens: tuple[str, ...] = MISSING_TOKENS
+) -> DataFrame:
+    """The text fields (the 14 CSV fields unless ``columns`` says otherwise) with the
+    missing-value ``tokens`` turned into NULL; other text unchanged."""
     targets = set(columns or ENTRY_FILE_HEADER)
     return text_rows.select(
-        *[null_if_missing(F.col(c)).alias(c) if c in targets else F.col(c) for c in text_rows.columns]
+        *[null_if_missing(F.col(c), tokens).alias(c) if c in targets else F.col(c) for c in text_rows.columns]
     )
 
 

@@ -60,3 +60,12 @@ def test_utf8_files(spark):
         f.write((HEADER + "\nE9,1,2019-01-01,P01,1,CAFÉ €,CHN,CHN,I,1.5,1,1,USD,1\n").encode("utf-8"))
     rows = read_import_csv(spark, root, encoding="UTF-8").collect()
     assert rows[0].goods_description == "CAFÉ €"
+
+
+def test_path_scan_and_first_n(spark):
+    from dutyflow.sources.csv_files import csv_scan, scan_first_n
+
+    root = _folder()
+    texts = csv_scan(spark, root).orderBy("file_id", "record_no").collect()
+    assert [r.dutiablevaluephp for r in texts] == ["10.5", "NaN", "5"]
+    assert [(r.file_id, r.record_no) for r in scan_first_n(spark, root, 1).collect()] == [(0, 0)]

@@ -86,3 +86,33 @@ def _exact_tie(value: float) -> bool:
 def test_format_fixed_property(spark, value):
     got = spark.createDataFrame([(value,)], "v double").select(format_fixed(F.col("v"))).first()[0]
     assert got == f"{value:.4f}" or _exact_tie(value)
+
+
+def test_split_at_marker(spark):
+    from dutyflow.functions.text import split_at_marker
+
+    df = spark.createDataFrame([("a=== Pb=== Pc",), ("no marker",), (None,)], "t string")
+    got = [tuple(r[0]) if r[0] is not None else None for r in df.select(split_at_marker(F.col("t"), "=== P")).collect()]
+    assert got[0] == ("a", "=== Pb=== Pc")
+    assert got[1] == ("no marker", "")
+
+
+def test_align_by_position(spark):
+    from pyspark.errors import PySparkException
+
+    from dutyflow.operators.rows import align_by_position
+
+    df = spark.createDataFrame([(1, [1.0, 2.0], ["x", "y"])], "id long, a array<double>, b array<string>")
+    rows = align_by_position(df, "label", ["first", "second"], {"a": F.col("a"), "b": F.col("b")}, ["id"]).collect()
+    assert [(r.id, r.position, r.label, r.a, r.b) for r in rows] == [(1, 0, "first", 1.0, "x"), (1, 1, "second", 2.0, "y")]
+    bad = spark.createDataFrame([(1, [1.0])], "id long, a array<double>")
+    with pytest.raises(PySparkException):
+        align_by_position(bad, "label", ["first", "second"], {"a": F.col("a")}).collect()
+
+
+def test_custom_missing_tokens(spark):
+    from dutyflow.sources.entry_files import normalize_missing
+
+    df = spark.createDataFrame([("-", "NA"), ("x", "-")], "c1 string, c2 string")
+    got = normalize_missing(df, ["c1", "c2"], tokens=("-",)).collect()
+    assert [tuple(r) for r in got] == [(None, "NA"), ("x", None)]
