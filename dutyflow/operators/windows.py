@@ -19,17 +19,24 @@ def seconds_between(earlier: str, later: str) -> F.Column:
     return F.expr(f"timestampdiff(MICROSECOND, `{earlier}`, `{later}`)") / F.lit(1_000_000.0)
 
 
-def step_durations(df: DataFrame, key: str, ts: str, tie_break: str, name: str = "seconds") -> DataFrame:
-    """``df`` plus ``name``: seconds since the previous row of the same ``key`` in (``ts``,
-    ``tie_break``) order; NULL for a key's first row, 0 for equal times."""
-    numbered = dense_ordinal(
-        df, [F.col(key).asc_nulls_last(), F.col(ts).asc_nulls_last(), F.col(tie_break).asc_nulls_last()], "_ord"
-    )
+def step_durations(
+    df: DataFrame, key: str | list[str], ts: str, tie_break: str, name: str = "seconds"
+) -> DataFrame:
+    """``df`` plus ``name``: seconds since the previous row with the same ``key`` (one column
+    or several) in (``ts``, ``tie_break``) order; NULL for a key's first row, 0 for equal times."""
+    keys = [key] if isinstance(key, str) else key
+    order = [F.col(k).asc_nulls_last() for k in keys] + [F.col(ts).asc_nulls_last(), F.col(tie_break).asc_nulls_last()]
+    numbered = dense_ordinal(df, order, "_ord")
     previous = numbered.select(
-        (F.col("_ord") + 1).alias("_ord"), F.col(key).alias("_prev_key"), F.col(ts).alias("_prev_ts")
+        (F.col("_ord") + 1).alias("_ord"),
+        *[F.col(k).alias(f"_prev_{k}") for k in keys],
+        F.col(ts).alias("_prev_ts"),
     )
     joined = numbered.join(previous, "_ord", "left")
-    same_key = F.col("_prev_key").eqNullSafe(F.col(key))
+    same_key = None
+    for k in keys:
+        cond = F.col(f"_prev_{k}").eqNullSafe(F.col(k))
+        same_key = cond if same_key is None else same_key & cond
     return joined.select(
         *[F.col(c) for c in df.columns],
         F.when(same_key, seconds_between("_prev_ts", ts)).alias(name),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dutyflow.operators.windows import seconds_between, step_durations
+from dutyflow.plans.timing import TIMING_ROWS_CTE, run_logs, timing_rows
 from dutyflow.sources.tables import read_table
 
 EVENT_COLUMNS = ["checkpoint_id", "run_id", "mode", "task", "worker_rank", "ts"]
@@ -57,6 +58,48 @@ def run_wall_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_run.withColumn("elapsed_seconds", seconds_between("first_ts", "last_ts"))
 
 
+# The coordinator's steps and the task each one ends in the log's timing table.
+STEP_TASKS = {"filter": "Filter Data", "aggregate": "Aggregate Data", "sort": "Sort Data"}
+# Logged seconds carry four decimals, so a step agrees when it is this close to its log line.
+AGREEMENT_SECONDS = 0.0001
+
+
+def checkpoint_log_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valid run, mode and task: the seconds the run's log reports and the coordinator's
+    step duration from the checkpoint events (time since its previous event in the same run and
+    mode), their difference, and whether they agree to the log's four decimals. Runs whose
+    events and log disagree point at lost, late or misattributed events."""
+    coordinator = distinct_events(run_checkpoints(spark, tables_dir)).where(F.col("worker_rank") == 0)
+    steps = step_durations(coordinator.select(*EVENT_COLUMNS), ["run_id", "mode"], "ts", "checkpoint_id")
+    task_of = F.create_map(*[x for kv in STEP_TASKS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
+    event_side = steps.where(F.col("task").isin(*STEP_TASKS)).select(
+        "run_id", "mode", task_of[F.col("task")].alias("task"), "checkpoint_id", F.col("seconds").alias("event_seconds")
+    )
+    logged = timing_rows(run_logs(spark, tables_dir)).where(F.col("task").isin(*STEP_TASKS.values()))
+    log_side = logged.select(
+        "run_id",
+        "task",
+        F.inline(
+            F.array(
+                F.struct(F.lit("sequential").alias("mode"), F.col("sequential_seconds").alias("log_seconds")),
+                F.struct(F.lit("parallel").alias("mode"), F.col("parallel_seconds").alias("log_seconds")),
+            )
+        ),
+    )
+    joined = log_side.join(event_side, ["run_id", "mode", "task"])
+    difference = F.col("event_seconds") - F.col("log_seconds")
+    return joined.select(
+        "run_id",
+        "mode",
+        "task",
+        "checkpoint_id",
+        "log_seconds",
+        "event_seconds",
+        difference.alias("difference"),
+        F.coalesce(F.abs(difference) <= F.lit(AGREEMENT_SECONDS), F.lit(False)).alias("agrees"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 _DISTINCT = """
@@ -82,3 +125,28 @@ SELECT run_id, count(*) AS checkpoints, min(ts) AS first_ts, max(ts) AS last_ts,
        (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS elapsed_seconds
 FROM d GROUP BY run_id
 """
+
+CHECKPOINT_LOG_AGREEMENT_SQL = "WITH" + TIMING_ROWS_CTE + """,
+coord AS (SELECT DISTINCT checkpoint_id, run_id, mode, task, worker_rank, ts
+          FROM run_checkpoints WHERE ts IS NOT NULL AND worker_rank = 0),
+steps AS (
+  SELECT *, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY run_id, mode ORDER BY ts, checkpoint_id))) / 1e6
+           AS event_seconds
+  FROM coord
+),
+ev AS (
+  SELECT run_id, mode,
+         CASE task WHEN 'filter' THEN 'Filter Data' WHEN 'aggregate' THEN 'Aggregate Data' ELSE 'Sort Data' END AS task,
+         checkpoint_id, event_seconds
+  FROM steps WHERE task IN ('filter', 'aggregate', 'sort')
+),
+lg AS (
+  SELECT run_id, task, 'sequential' AS mode, sequential_seconds AS log_seconds FROM timings
+  UNION ALL
+  SELECT run_id, task, 'parallel', parallel_seconds FROM timings
+)
+SELECT lg.run_id, lg.mode, lg.task, ev.checkpoint_id, lg.log_seconds, ev.event_seconds,
+       ev.event_seconds - lg.log_seconds AS difference,
+       coalesce(abs(ev.event_seconds - lg.log_seconds) <= 0.0001, false) AS agrees
+FROM lg JOIN ev USING (run_id, mode, task)
+"""

@@ -227,6 +227,8 @@ report AS (
 """
 
 _LISTS_CTE = _LISTS + _CLASSIFIED + _REPORT
+# The CTEs lists, classified, timings (the task rows) and report (with TOTAL), for other SQL.
+TIMING_ROWS_CTE = _LISTS_CTE
 
 LOG_TIMING_LISTS_SQL = "WITH" + _LISTS + """
 SELECT run_id, has_marker, s AS sequential_timings, p AS parallel_timings FROM lists WHERE log IS NOT NULL

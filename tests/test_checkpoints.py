@@ -13,6 +13,7 @@ CASES = [
     (C.checkpoint_step_durations, C.CHECKPOINT_STEP_DURATIONS_SQL, ["checkpoint_id"]),
     (C.checkpoint_task_stats, C.CHECKPOINT_TASK_STATS_SQL, ["mode", "task"]),
     (C.run_wall_times, C.RUN_WALL_TIMES_SQL, ["run_id"]),
+    (C.checkpoint_log_agreement, C.CHECKPOINT_LOG_AGREEMENT_SQL, ["checkpoint_id", "mode", "task"]),
 ]
 
 
