@@ -121,22 +121,45 @@ def country_means_stream(lines: DataFrame, output: str, checkpoint: str, availab
 
 
 def daily_country_means_stream(
-    lines: DataFrame, output: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame, output: str, checkpoint: str, available_now: bool = True, lateness: str | None = None
 ) -> StreamingQuery:
-    """Lines and mean value per one-day window of loaded_at and origin code. No watermark: a line
-    arriving late still counts in its day, and every micro-batch writes the complete table."""
+    """Lines and mean value per one-day window of loaded_at and origin code.
+
+    Without ``lateness`` (the default) there is no watermark: a line arriving late still counts
+    in its day, state keeps every day, and each micro-batch writes the complete table as a
+    snapshot. With ``lateness`` (such as "30 days") a watermark bounds the state: a day is
+    final, and appended once, when lines more than ``lateness`` newer than its end have been
+    seen, and lines later than that are dropped. :func:`read_batches` then reads the result.
+    """
+    if lateness:
+        # Watermarks need a TIMESTAMP: take the instant whose UTC wall clock is the stored
+        # loaded_at (by microsecond arithmetic, so no time zone or daylight saving enters), so
+        # that day windows, aligned to UTC, are the stored calendar days.
+        event = F.expr(
+            "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', loaded_at))"
+        )
+        source = lines.withColumn("_event", event).withWatermark("_event", lateness)
+        day = F.expr("date_from_unix_date(CAST(floor(unix_micros(w.start) / 86400000000) AS INT))")
+    else:
+        source = lines.withColumn("_event", F.col("loaded_at"))
+        day = F.to_date(F.col("w.start"))
     daily = (
-        lines.where(F.col(ORIGIN).isNotNull())
-        .groupBy(F.window(F.col("loaded_at"), "1 day").alias("w"), ORIGIN)
+        source.where(F.col(ORIGIN).isNotNull())
+        .groupBy(F.window(F.col("_event"), "1 day").alias("w"), ORIGIN)
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(nan_as_null(VALUE)).alias("_sum"), count_values(VALUE).alias("_n"))
     )
     result = daily.select(
-        F.to_date(F.col("w.start")).alias("day"),
+        day.alias("day"),
         ORIGIN,
         "lines",
         F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("mean_value"),
     )
-    writer = result.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(output))
+    if lateness:
+        writer = result.writeStream.outputMode("append").foreachBatch(
+            lambda batch, batch_id: _write_batch(batch, output, batch_id)
+        )
+    else:
+        writer = result.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(output))
     return _start(writer, checkpoint, available_now)
 
 

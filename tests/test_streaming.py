@@ -76,3 +76,33 @@ def test_late_event_corrects_next_duration(spark):
     S.checkpoint_durations_stream(S.file_stream(spark, src, schema, 1), stored, corrections, progress).awaitTermination()
     after = {r.checkpoint_id: r.seconds for r in S.read_corrected_durations(spark, corrections).collect()}
     assert after == {1: None, 2: 4.0, 3: 6.0}
+
+
+import pytest
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Manila"])
+def test_daily_means_with_lateness_bound(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _check_daily_means_with_lateness(spark)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _check_daily_means_with_lateness(spark):
+    root = tempfile.mkdtemp(prefix="stream-daily-")
+    src, out, progress = f"{root}/in", f"{root}/out", f"{root}/progress"
+    for part in range(3):
+        _arrive(spark, src, part, part * 40, 40)
+    S.daily_country_means_stream(S.file_stream(spark, src, SCHEMA, 1), out, progress, lateness="2 days").awaitTermination()
+    closed = S.read_batches(spark, out).collect()
+    days = {(str(r.day), r.countryorigin_iso3): r.lines for r in closed}
+    assert days and len(days) == len(closed)  # each day is appended once, when final
+    everything = _lines(spark, 0, 120).where(F.col("countryorigin_iso3").isNotNull())
+    want = {
+        (str(r[0]), r[1]): r[2]
+        for r in everything.groupBy(F.to_date("loaded_at"), "countryorigin_iso3").count().collect()
+    }
+    assert all(want[k] == v for k, v in days.items())
