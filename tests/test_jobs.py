@@ -39,3 +39,21 @@ def test_command_line(spark, small_dir):
     root = tempfile.mkdtemp(prefix="cli-test-")
     main(["origin-matches", "--tables", small_dir, "--output", f"{root}/m", "--origin", "JPN"])
     assert {r.countryorigin_iso3 for r in spark.read.parquet(f"{root}/m").collect()} == {"JPN"}
+
+
+def test_sorted_batches_are_in_value_order(spark, small_dir):
+    import math
+    import os
+
+    root = tempfile.mkdtemp(prefix="batches-test-")
+    jobs.write_sorted_batches(spark, small_dir, f"{root}/b")
+    seen = 0
+    for folder in sorted(glob.glob(f"{root}/b/batch=*")):
+        rows = []
+        for part in sorted(glob.glob(os.path.join(folder, "part-*.parquet"))):
+            t = pq.read_table(part, columns=["row_no", "dutiablevaluephp"]).to_pylist()
+            rows.extend((r["dutiablevaluephp"], r["row_no"]) for r in t)
+        keys = [(v is None or math.isnan(v), -(v or 0.0) if v is not None and not math.isnan(v) else 0.0, rn) for v, rn in rows]
+        assert keys == sorted(keys)
+        seen += len(rows)
+    assert seen == spark.read.parquet(f"{small_dir}/import_entries.parquet").count()
