@@ -127,3 +127,68 @@ def test_union_all(spark, small_dir):
     assert counts["files"] == J.ingest_entry_files(spark, small_dir).count()
     assert df.schema["item_no"].dataType.simpleString() == "bigint"
     assert df.where(F.col("source") == "files").where(F.col("row_no").isNotNull()).count() == 0
+
+
+def _python_type(values):
+    import re
+
+    present = [v for v in values if v is not None]
+    if not present:
+        return "double"
+    if all(re.fullmatch(r"[+-]?[0-9]+", v) for v in present):
+        return "bigint"
+    if all(re.fullmatch(r"[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))", v) for v in present):
+        return "double"
+    if all(v.lower() in ("true", "false") for v in present):
+        return "boolean"
+    return "string"
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_missing_and_types_brute_force(spark, folder, request):
+    from dutyflow.functions.missing import MISSING_TOKENS
+
+    d = request.getfixturevalue(folder)
+    files = _files(J.entry_files(spark, d))
+    rows = scan_rows(files)
+    cleaned = [tuple(None if (v is None or v in MISSING_TOKENS) else v for v in r[2:]) for r in rows]
+    def order(r):
+        return tuple((v is None, v or "") for v in r)
+
+    got = sorted((tuple(r)[2:] for r in J.normalize_missing(spark, d).collect()), key=order)
+    assert got == sorted(cleaned, key=order)
+    types = {r.column_name: r.inferred_type for r in J.infer_types(spark, d).collect()}
+    want = {name: _python_type([r[i] for r in cleaned]) for i, name in enumerate(EF.ENTRY_FILE_HEADER)}
+    assert types == want
+
+
+def test_csv_report_brute_force(spark, mid_dir):
+    files = _files(J.entry_files(spark, mid_dir))
+    rows, _ = ingest_rows(files)
+    rows.sort(key=lambda r: (r[0], r[1]))
+    first = rows[:100_000]
+    origin_at, value_at = 2 + EF.ENTRY_FILE_HEADER.index("countryorigin_iso3"), 2 + EF.ENTRY_FILE_HEADER.index("dutiablevaluephp")
+
+    def v(r):
+        x = r[value_at]
+        return None if x is None or math.isnan(x) else x
+
+    want = []
+    matches = [r for r in first if r[origin_at] == "CHN"][:5]
+    want += [("filter", i, r[0], r[1], r[origin_at]) for i, r in enumerate(matches)]
+    codes = sorted({r[origin_at] for r in first if r[origin_at] is not None}, key=lambda s: s.encode("utf-8"))
+    want += [("aggregate", i, None, None, c) for i, c in enumerate(codes)]
+    best = sorted(first, key=lambda r: (v(r) is None, -(v(r) or 0.0), r[0], r[1]))[:5]
+    want += [("sort", i, r[0], r[1], r[origin_at]) for i, r in enumerate(best)]
+    got = [
+        (r.section, r.position, r.file_id, r.record_no, r.countryorigin_iso3)
+        for r in J.csv_import_report(spark, mid_dir).collect()
+    ]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    means = {r.countryorigin_iso3: r.dutiablevaluephp for r in J.csv_import_report(spark, mid_dir).where("section = 'aggregate'").collect()}
+    for c in codes:
+        vals = [v(r) for r in first if r[origin_at] == c and v(r) is not None]
+        if vals:
+            assert means[c] == pytest.approx(sum(vals) / len(vals), rel=1e-9)
+        else:
+            assert means[c] is None
