@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dutyflow.functions.text import format_fixed
 from dutyflow.functions.values import count_values, mean_of, nan_as_null, sum_or_zero
 from dutyflow.operators.aggregates import column_totals as totals_of
-from dutyflow.operators.aggregates import group_counts, group_mean, row_count as count_rows, with_total_row
+from dutyflow.operators.aggregates import group_counts, group_mean, row_count as count_rows, value_total_by, with_total_row
 from dutyflow.operators.joins import broadcast_if_small
 from dutyflow.operators.ordering import sort_desc, top_k as top_rows, top_k_per_group
 from dutyflow.operators.rows import filter_equals, head_n as first_rows, project_columns as rename
@@ -46,11 +46,8 @@ def column_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_total_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dutiable value per port of entry (NULL port last), then a TOTAL row with the sum."""
-    per_port = (
-        import_entries(spark, tables_dir)
-        .groupBy("port_code")
-        .agg(sum_or_zero(VALUE).alias(VALUE))
-        .withColumnRenamed("port_code", "label")
+    per_port = value_total_by(import_entries(spark, tables_dir), "port_code", VALUE).withColumnRenamed(
+        "port_code", "label"
     )
     return with_total_row(per_port, "label", [F.col("label").asc_nulls_last()], [VALUE]).select(
         "position", "label", VALUE
