@@ -74,16 +74,17 @@ def _bucket_of(key: str, low: int, width: int) -> Column:
 
 
 def order_statistics(
-    df: DataFrame, key: str, positions: Callable[[int], Iterable[int]]
+    df: DataFrame, key: str, positions: Callable[[int], Iterable[int]], unique: bool = False
 ) -> tuple[int, dict[int, int]]:
     """Row count ``n`` and the exact value of integral column ``key`` at each 0-based position
-    ``positions(n)`` in ascending order (rows with a NULL key are not counted)."""
-    n, ranked = ranked_order_statistics(df, key, positions)
+    ``positions(n)`` in ascending order (rows with a NULL key are not counted). ``unique`` says
+    that no key value repeats, which lets a dense key be answered from its minimum alone."""
+    n, ranked = ranked_order_statistics(df, key, positions, unique)
     return n, {p: v for p, (v, _) in ranked.items()}
 
 
 def ranked_order_statistics(
-    df: DataFrame, key: str, positions: Callable[[int], Iterable[int]]
+    df: DataFrame, key: str, positions: Callable[[int], Iterable[int]], unique: bool = False
 ) -> tuple[int, dict[int, tuple[int, int]]]:
     """As :func:`order_statistics`, each value paired with the number of rows whose key is
     smaller than it.
@@ -92,10 +93,16 @@ def ranked_order_statistics(
     buckets and keeps the bucket that holds the wanted position; a range of at most LEAF_ROWS
     rows is fetched and read off directly. Only ``key`` is read, filters on it reach the scan,
     and what reaches the driver is bounded by the bucket count and LEAF_ROWS.
+
+    When the caller knows the key is unique and its range holds exactly n values, the keys are
+    every integer from the minimum to the maximum, so position p holds minimum + p and no
+    further pass is needed.
     """
     col = F.col(key)
     low, high, n = df.agg(F.min(col), F.max(col), F.count(col)).first()
     wanted = sorted({int(p) for p in positions(n) if 0 <= p < n})
+    if unique and n and int(high) - int(low) + 1 == n:
+        return n, {p: (int(low) + p, p) for p in wanted}
     found: dict[int, tuple[int, int]] = {}
     # open searches: position -> (range low, range high, rows below range low)
     open_ranges = {p: (int(low), int(high), 0) for p in wanted}

@@ -38,7 +38,7 @@ def first_n(df: DataFrame, n: int, order: str = "row_no") -> DataFrame:
     Unlike ``limit``, which would gather the kept rows into one partition, this finds the
     value at position ``n`` and keeps ``order < cut`` as a pushed-down filter.
     """
-    rows, cut = order_statistics(df, order, lambda total: [n] if total > n else [])
+    rows, cut = order_statistics(df, order, lambda total: [n] if total > n else [], unique=True)
     if n in cut:
         return df.where(F.col(order) < F.lit(cut[n]))
     return df
@@ -46,14 +46,15 @@ def first_n(df: DataFrame, n: int, order: str = "row_no") -> DataFrame:
 
 def first_n_by(df: DataFrame, n: int, major: str, minor: str) -> DataFrame:
     """All rows among the first ``n`` in (``major``, ``minor``) order, for a unique pair of
-    integral columns such as (file_id, record_no). The cut is found on ``major`` first and then,
+    integral columns such as (file_id, record_no), ``minor`` unique within each ``major``
+    value. The cut is found on ``major`` first and then,
     inside the one ``major`` value that straddles it, on ``minor``; the result is a filter."""
     total, ranked = ranked_order_statistics(df, major, lambda t: [n] if t > n else [])
     if n not in ranked:
         return df
     value, below = ranked[n]
     need = n - below
-    _, inner = order_statistics(df.where(F.col(major) == F.lit(value)), minor, lambda t: [need])
+    _, inner = order_statistics(df.where(F.col(major) == F.lit(value)), minor, lambda t: [need], unique=True)
     straddling = F.col(major) == F.lit(value)
     if need in inner:
         straddling = straddling & (F.col(minor) < F.lit(inner[need]))
@@ -75,7 +76,7 @@ def row_range(
         spans[total] = (max(0, start), min(total, stop))
         return list(spans[total])
 
-    n, cut = order_statistics(df, order, positions)
+    n, cut = order_statistics(df, order, positions, unique=True)
     start, stop = spans[n]
     if start >= stop:
         return df.where(F.lit(False))
@@ -104,7 +105,9 @@ def batch_column(df: DataFrame, batches: int = 4, order: str = "row_no") -> Colu
     the remainder (all rows when q = 0)."""
     if batches < 1:
         raise ValueError("batches must be at least 1")
-    n, cut = order_statistics(df, order, lambda total: [i * (total // batches) for i in range(1, batches)])
+    n, cut = order_statistics(
+        df, order, lambda total: [i * (total // batches) for i in range(1, batches)], unique=True
+    )
     q = n // batches
     if q == 0:
         return F.lit(batches).cast("int")

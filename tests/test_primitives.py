@@ -116,3 +116,11 @@ def test_custom_missing_tokens(spark):
     df = spark.createDataFrame([("-", "NA"), ("x", "-")], "c1 string, c2 string")
     got = normalize_missing(df, ["c1", "c2"], tokens=("-",)).collect()
     assert [tuple(r) for r in got] == [(None, "NA"), ("x", None)]
+
+
+@pytest.mark.parametrize("keys", [list(range(5, 505)), [k * 3 for k in range(500)], list(range(100)) + list(range(200, 600))])
+def test_unique_keys_dense_or_not(spark, keys):
+    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(3)
+    n, found = order_statistics(df, "k", lambda total: [0, 7, total // 2, total - 1], unique=True)
+    ordered = sorted(keys)
+    assert n == len(keys) and found == {p: ordered[p] for p in [0, 7, n // 2, n - 1]}
