@@ -59,8 +59,9 @@ def format_fixed(c: Column, digits: int = 4) -> Column:
     """The number with exactly ``digits`` decimals, a leading minus when negative and no
     thousands separators; NULL stays NULL rather than becoming the text 'null'.
 
-    Rounding is to the nearest multiple of 10**-digits of the exact binary value (ties away from
-    zero). Java's ``%.4f`` rounds the shortest decimal form instead, which goes the wrong way
+    Rounding is to the nearest multiple of 10**-digits of the exact binary value, an exact tie
+    going to the even digit (as C's printf does). Java's ``%.4f`` rounds the shortest decimal
+    form instead, which goes the wrong way
     for values such as 123.45625, so the digits are computed with an error-free product:
     |c| * 10**digits = p + err exactly (Dekker), and the fraction of p, corrected by the sign
     of err, decides the rounding. All of it is plain double arithmetic inside codegen.
@@ -75,7 +76,9 @@ def format_fixed(c: Column, digits: int = 4) -> Column:
     err = ((ah * F.lit(sh) - p) + ah * F.lit(sl) + al * F.lit(sh)) + al * F.lit(sl)
     whole = F.floor(p)
     d = (p - whole) - F.lit(0.5)
-    k = whole + F.when((d > 0) | ((d == 0) & (err >= 0)), F.lit(1)).otherwise(F.lit(0))
+    exact_tie = (d == 0) & (err == 0)
+    up = (d > 0) | ((d == 0) & (err > 0)) | (exact_tie & (F.pmod(whole, F.lit(2)) == 1))
+    k = whole + F.when(up, F.lit(1)).otherwise(F.lit(0))
     unit = 10**digits
     exact = F.concat(
         F.when(c < 0, F.lit("-")).otherwise(F.lit("")),

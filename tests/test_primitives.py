@@ -63,7 +63,7 @@ def test_first_n_by_compound(spark):
 
 @pytest.mark.parametrize(
     "value",
-    [0.03125, 123.45625, 1.00005, -2.50005, 0.0, -0.00001, 98700000000.12345, 1e-9, 12345.678949999, 0.1 + 0.2, None],
+    [0.03125, 0.09375, -0.03125, 1.03125, 123.45625, 1.00005, -2.50005, 0.0, -0.00001, 98700000000.12345, 1e-9, 12345.678949999, 0.1 + 0.2, None],
 )
 def test_format_fixed_rounds_exact_value(spark, value):
     df = spark.createDataFrame([(value,)], "v double")
@@ -71,21 +71,14 @@ def test_format_fixed_rounds_exact_value(spark, value):
     if value is None:
         assert got is None
         return
-    assert got == f"{value:.4f}" or _exact_tie(value)
-
-
-def _exact_tie(value: float) -> bool:
-    from decimal import Decimal
-
-    scaled = Decimal(value) * 10000
-    return scaled - int(scaled) == Decimal("0.5")
+    assert got == f"{value:.4f}"
 
 
 @settings(max_examples=40, deadline=None)
 @given(st.floats(min_value=-1e9, max_value=1e9, allow_nan=False))
 def test_format_fixed_property(spark, value):
     got = spark.createDataFrame([(value,)], "v double").select(format_fixed(F.col("v"))).first()[0]
-    assert got == f"{value:.4f}" or _exact_tie(value)
+    assert got == f"{value:.4f}"
 
 
 def test_split_at_marker(spark):
