@@ -80,8 +80,10 @@ def format_fixed(c: Column, digits: int = 4) -> Column:
     up = (d > 0) | ((d == 0) & (err > 0)) | (exact_tie & (F.pmod(whole, F.lit(2)) == 1))
     k = whole + F.when(up, F.lit(1)).otherwise(F.lit(0))
     unit = 10**digits
+    # The sign as printf shows it: negative zero keeps its minus, which "c < 0" would miss.
+    negative = c.cast("string").startswith("-")
     exact = F.concat(
-        F.when(c < 0, F.lit("-")).otherwise(F.lit("")),
+        F.when(negative, F.lit("-")).otherwise(F.lit("")),
         ((k - F.pmod(k, F.lit(unit))) / F.lit(unit)).cast("long").cast("string"),
         F.lit("."),
         F.lpad(F.pmod(k, F.lit(unit)).cast("string"), digits, "0"),

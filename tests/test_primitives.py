@@ -63,7 +63,7 @@ def test_first_n_by_compound(spark):
 
 @pytest.mark.parametrize(
     "value",
-    [0.03125, 0.09375, -0.03125, 1.03125, 123.45625, 1.00005, -2.50005, 0.0, -0.00001, 98700000000.12345, 1e-9, 12345.678949999, 0.1 + 0.2, None],
+    [-0.0, 0.03125, 0.09375, -0.03125, 1.03125, 123.45625, 1.00005, -2.50005, 0.0, -0.00001, 98700000000.12345, 1e-9, 12345.678949999, 0.1 + 0.2, None],
 )
 def test_format_fixed_rounds_exact_value(spark, value):
     df = spark.createDataFrame([(value,)], "v double")
