@@ -1,7 +1,7 @@
 """Sorts, positions and top-k.
 
 * Full orders with a position column use :func:`dense_ordinal` (range-partitioned sort, no
-  single-partition window).
+  single-partition window); :func:`sort_positions` sorts only the key and joins positions back.
 * Top-k uses ``orderBy().limit(k)``, which plans as ``TakeOrderedAndProject``: every partition
   keeps its own k best rows and only those are merged.
 * Top-k per group filters ``row_number() <= k``; Spark then inserts a partial
@@ -33,11 +33,13 @@ def sort_positions(
     df: DataFrame, value: str, tie_break: str | list[str] = "row_no", name: str = "position"
 ) -> DataFrame:
     """Every row plus ``name`` as :func:`sort_desc` numbers it, for rows identified by
-    ``tie_break`` (unique, never NULL). Only the sort key (value and tie-break) is sorted and checkpointed;
-    the positions are then joined back to the whole rows on the tie-break. Unlike
-    :func:`sort_desc` the result is not laid out in sorted order, but the checkpoint holds a few
-    columns instead of every column, and the full rows cross the network at most once (not at
-    all when the positions are small enough for the planner to broadcast)."""
+    ``tie_break`` (unique, never NULL).
+
+    Only the sort key (value and tie-break) is sorted and checkpointed; the positions are then
+    joined back to the whole rows on the tie-break. Unlike :func:`sort_desc` the result is not
+    laid out in sorted order, but the checkpoint holds a few columns instead of every column,
+    and the full rows cross the network at most once. When the counted positions are at most
+    POSITIONS_BROADCAST_ROWS, they are broadcast and the full rows do not move at all."""
     ties = [tie_break] if isinstance(tie_break, str) else tie_break
     keys = df.select(*ties, value)
     ranked, rows = counted_dense_ordinal(keys, value_desc_multi(value, ties), name)
