@@ -165,13 +165,31 @@ def _parsed_records(entry_files: DataFrame, encoding: str = "latin-1") -> DataFr
         has_expected_header(F.col("_records")).alias("_header_ok"),
         F.posexplode(records).alias("record_no", "_r"),
     )
-    parsed = exploded.select(
+    return _classified(
+        exploded.select(
+            "file_id",
+            F.col("record_no").cast("long").alias("record_no"),
+            F.col("_r.raw_text").alias("raw_text"),
+            "_header_ok",
+            F.col("_r.p").alias("_p"),
+        )
+    )
+
+
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """The records of ``lines`` (file_id, record_no, raw_text, _header_ok: one record per row)
+    parsed and classified like those of whole files. The parse sits in a one-element generator,
+    so it runs once per record however many fields read it."""
+    parsed = lines.select(
         "file_id",
-        F.col("record_no").cast("long").alias("record_no"),
-        F.col("_r.raw_text").alias("raw_text"),
+        "record_no",
         "_header_ok",
-        F.col("_r.p").alias("_p"),
+        F.inline(F.array(F.struct(F.col("raw_text").alias("raw_text"), parse_record(F.col("raw_text")).alias("_p")))),
     )
+    return _classified(parsed)
+
+
+def _classified(parsed: DataFrame) -> DataFrame:
     texts = parsed.select(
         "file_id",
         "record_no",
@@ -186,6 +204,18 @@ def _parsed_records(entry_files: DataFrame, encoding: str = "latin-1") -> DataFr
     )
 
 
+def with_outcome(parsed: DataFrame) -> DataFrame:
+    """Classified records with ``outcome``, typed fields, raw text and reason."""
+    return parsed.select(
+        F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("quarantined")).alias("outcome"),
+        "file_id",
+        "record_no",
+        *typed_fields({c: F.col(c) for c in ENTRY_FILE_HEADER}),
+        "raw_text",
+        "reason",
+    )
+
+
 def csv_scan(entry_files: DataFrame, encoding: str = "latin-1") -> DataFrame:
     """Every record of every file as 14 text fields, exactly as written (no trimming and no
     missing-token handling; an empty field is the empty string, a missing trailing field NULL).
@@ -223,15 +253,7 @@ def typed_fields(text: dict[str, Column]) -> list[Column]:
 def ingest_with_outcome(entry_files: DataFrame, encoding: str = "latin-1") -> DataFrame:
     """Every data record with ``outcome`` ('loaded' or 'quarantined'), its typed fields, the raw
     record text and the quarantine reason, so one pass can write both tables."""
-    parsed = _parsed_records(entry_files, encoding)
-    return parsed.select(
-        F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("quarantined")).alias("outcome"),
-        "file_id",
-        "record_no",
-        *typed_fields({c: F.col(c) for c in ENTRY_FILE_HEADER}),
-        "raw_text",
-        "reason",
-    )
+    return with_outcome(_parsed_records(entry_files, encoding))
 
 
 def ingest_entry_files(entry_files: DataFrame, encoding: str = "latin-1") -> DataFrame:

@@ -69,3 +69,30 @@ def test_path_scan_and_first_n(spark):
     texts = csv_scan(spark, root).orderBy("file_id", "record_no").collect()
     assert [r.dutiablevaluephp for r in texts] == ["10.5", "NaN", "5"]
     assert [(r.file_id, r.record_no) for r in scan_first_n(spark, root, 1).collect()] == [(0, 0)]
+
+
+def test_split_line_reader_matches_whole_file_reader(spark):
+    from dutyflow.sources.csv_files import read_import_csv_lines
+
+    # made-up files without quoted line breaks, large enough to be cut into several splits
+    root = tempfile.mkdtemp(prefix="csv-lines-")
+    for name, start in (("b.csv", 100), ("a.csv", 0)):
+        body = HEADER + "\r\n"
+        for i in range(start, start + 60):
+            body += f'E{i},{i % 3 + 1},2019-01-01,P0{i % 4},1,"PI\xd1A, {i}",{"CHN" if i % 2 else "NA"},CHN,I,{i}.5,1,1,USD,1\r\n'
+            if i % 7 == 0:
+                body += "\r\n"
+            if i % 11 == 0:
+                body += f"E{i},x,2019,P,1,bad,CHN,CHN,I,1,1,1,USD,1\r\n"
+        with open(os.path.join(root, name), "wb") as f:
+            f.write(body.encode("latin-1"))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "700")
+    try:
+        split = sorted(tuple(r) for r in read_import_csv_lines(spark, root).collect())
+        assert spark.read.text(root).rdd.getNumPartitions() > 2
+    finally:
+        spark.conf.set(key, before)
+    whole = sorted(tuple(r) for r in read_import_csv(spark, root).collect())
+    assert split == whole and len(whole) == 120
