@@ -202,6 +202,31 @@ def country_mean_named(spark: SparkSession, tables_dir: str) -> DataFrame:
     return means.join(names, ORIGIN, "left").select(ORIGIN, "country_name", "continent", VALUE)
 
 
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declaration lines that appear more than once, equal in every column but row_no: the
+    declaration and line number, how many copies there are, and the first and last row_no.
+    Repeats count again in every total and mean, so this is the list to review before trusting
+    them. Copies are grouped with a partial aggregation, so a line repeated very many times is
+    reduced where it is read."""
+    entries = import_entries(spark, tables_dir)
+    content = [c for c in IMPORT_ENTRY_COLUMNS if c != POSITION]
+    types = dict(entries.dtypes)
+    # NaN never equals itself, so amounts are compared through their text when grouping
+    keys = [
+        (F.col(c).cast("string") if types[c] == "double" else F.col(c)).alias(f"_k{i}")
+        for i, c in enumerate(content)
+    ]
+    key_names = [f"_k{i}" for i in range(len(content))]
+    grouped = entries.select(*keys, "entry_no", "item_no", POSITION).groupBy(*key_names).agg(
+        F.first("entry_no").alias("entry_no"),
+        F.first("item_no").alias("item_no"),
+        F.count(F.lit(1)).alias("copies"),
+        F.min(POSITION).alias("first_row_no"),
+        F.max(POSITION).alias("last_row_no"),
+    )
+    return grouped.where(F.col("copies") > 1).select("entry_no", "item_no", "copies", "first_row_no", "last_row_no")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 _V = "CASE WHEN isnan(dutiablevaluephp) THEN NULL ELSE dutiablevaluephp END"
@@ -312,3 +337,14 @@ SELECT m.countryorigin_iso3, c.country_name, c.continent, m.dutiablevaluephp FRO
   WHERE countryorigin_iso3 IS NOT NULL GROUP BY countryorigin_iso3
 ) m LEFT JOIN countries c ON c.iso3 = m.countryorigin_iso3
 """
+
+REPEATED_LINES_SQL = """
+SELECT any_value(entry_no) AS entry_no, any_value(item_no) AS item_no, count(*) AS copies,
+       min(row_no) AS first_row_no, max(row_no) AS last_row_no
+FROM import_entries
+GROUP BY entry_no, item_no, entry_date, loaded_at, port_code, hs_code, goods_description,
+         countryorigin_iso3, countryexport_iso3, importer_name,
+         CAST(dutiablevaluephp AS VARCHAR), CAST(dutiestaxes AS VARCHAR), CAST(gross_mass_kg AS VARCHAR),
+         currency, CAST(exchange_rate AS VARCHAR)
+HAVING count(*) > 1
+"""

@@ -29,6 +29,7 @@ CASES = [
     (A.country_duties_mean, A.COUNTRY_DUTIES_MEAN_SQL, ["countryorigin_iso3"]),
     (A.origin_code_check, A.ORIGIN_CODE_CHECK_SQL, ["countryorigin_iso3"]),
     (A.country_mean_named, A.COUNTRY_MEAN_NAMED_SQL, ["countryorigin_iso3"]),
+    (A.repeated_lines, A.REPEATED_LINES_SQL, ["first_row_no"]),
 ]
 
 
