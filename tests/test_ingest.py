@@ -192,3 +192,12 @@ def test_csv_report_brute_force(spark, mid_dir):
             assert means[c] == pytest.approx(sum(vals) / len(vals), rel=1e-9)
         else:
             assert means[c] is None
+
+
+def test_spread_files_only_when_splits_are_few(spark):
+    many = spark.createDataFrame([(i, f"f{i}", b"") for i in range(64)], "file_id bigint, file_name string, body binary")
+    many = many.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert EF.spread_files(many) is many
+    one = many.coalesce(1)
+    spread = EF.spread_files(one)
+    assert spread is not one and spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
