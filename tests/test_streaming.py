@@ -106,3 +106,45 @@ def _check_daily_means_with_lateness(spark):
         for r in everything.groupBy(F.to_date("loaded_at"), "countryorigin_iso3").count().collect()
     }
     assert all(want[k] == v for k, v in days.items())
+
+
+def _forget_last_commit(progress):
+    """Make it look as if the last micro-batch crashed after writing but before committing."""
+    import os
+
+    commits = sorted((int(n) for n in os.listdir(f"{progress}/commits") if n.isdigit()))
+    last = commits[-1]
+    os.remove(f"{progress}/commits/{last}")
+    checksum = f"{progress}/commits/.{last}.crc"
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return last
+
+
+def test_rerun_after_uncommitted_batch_repeats_nothing(spark):
+    root = tempfile.mkdtemp(prefix="stream-crash-")
+    src = f"{root}/in"
+    for part in range(3):
+        _arrive(spark, src, part, part * 40, 40)
+    jobs = {
+        "matches": lambda out, prog: S.origin_matches_stream(S.file_stream(spark, src, SCHEMA, 1), out, prog),
+        "top": lambda out, prog: S.top_values_stream(S.file_stream(spark, src, SCHEMA, 1), out, prog, k=3),
+        "means": lambda out, prog: S.country_means_stream(S.file_stream(spark, src, SCHEMA, 1), out, prog),
+    }
+    results = {}
+    for name, start in jobs.items():
+        out, prog = f"{root}/{name}", f"{root}/{name}-progress"
+        first = start(out, prog)
+        first.awaitTermination()
+        first.stop()
+        _forget_last_commit(prog)
+        again = start(out, prog)  # the last micro-batch runs again
+        again.awaitTermination()
+        again.stop()
+        results[name] = out
+    matches = sorted(r.row_no for r in spark.read.parquet(results["matches"]).collect())
+    assert matches == sorted(set(matches)) and len(matches) == 30
+    top = [r.row_no for r in S.read_latest_snapshot(spark, results["top"]).orderBy("rank").collect()]
+    assert len(top) == 3 and len(set(top)) == 3
+    means = {r.countryorigin_iso3: r.lines for r in S.read_latest_snapshot(spark, results["means"]).collect()}
+    assert means["CHN"] == 30 and means["USA"] == 30 and means["chn"] == 30
