@@ -60,6 +60,15 @@ def _snapshot_writer(output: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def run_until_caught_up(query: StreamingQuery) -> None:
+    """Wait for a query started with ``available_now`` to process everything that had arrived,
+    then stop it, so that its checkpoint location is free for the next run at once."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``folder/batch_id=<id>``, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}")

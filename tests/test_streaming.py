@@ -134,13 +134,9 @@ def test_rerun_after_uncommitted_batch_repeats_nothing(spark):
     results = {}
     for name, start in jobs.items():
         out, prog = f"{root}/{name}", f"{root}/{name}-progress"
-        first = start(out, prog)
-        first.awaitTermination()
-        first.stop()
+        S.run_until_caught_up(start(out, prog))
         _forget_last_commit(prog)
-        again = start(out, prog)  # the last micro-batch runs again
-        again.awaitTermination()
-        again.stop()
+        S.run_until_caught_up(start(out, prog))  # the last micro-batch runs again
         results[name] = out
     matches = sorted(r.row_no for r in spark.read.parquet(results["matches"]).collect())
     assert matches == sorted(set(matches)) and len(matches) == 30
