@@ -36,9 +36,9 @@ def test_restart_resumes(spark):
 
     def run_all():
         lines = S.file_stream(spark, src, SCHEMA, 1)
-        S.origin_matches_stream(lines, out, progress).awaitTermination()
-        S.country_means_stream(S.file_stream(spark, src, SCHEMA, 1), means_out, means_progress).awaitTermination()
-        S.top_values_stream(S.file_stream(spark, src, SCHEMA, 1), top_out, top_progress, k=3).awaitTermination()
+        S.run_until_caught_up(S.origin_matches_stream(lines, out, progress))
+        S.run_until_caught_up(S.country_means_stream(S.file_stream(spark, src, SCHEMA, 1), means_out, means_progress))
+        S.run_until_caught_up(S.top_values_stream(S.file_stream(spark, src, SCHEMA, 1), top_out, top_progress, k=3))
 
     run_all()
     assert spark.read.parquet(out).count() == 30
@@ -69,11 +69,11 @@ def test_late_event_corrects_next_duration(spark):
     first = [(1, 7, "parallel", "start", 0, t0, t0), (3, 7, "parallel", "sort", 0, t0 + 10 * s, t0 + 10 * s)]
     late = [(2, 7, "parallel", "load", 0, t0 + 4 * s, t0 + 99 * s), (2, 7, "parallel", "load", 0, t0 + 4 * s, t0 + 99 * s)]
     spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{src}/arrival=00000")
-    S.checkpoint_durations_stream(S.file_stream(spark, src, schema, 1), stored, corrections, progress).awaitTermination()
+    S.run_until_caught_up(S.checkpoint_durations_stream(S.file_stream(spark, src, schema, 1), stored, corrections, progress))
     before = {r.checkpoint_id: r.seconds for r in S.read_corrected_durations(spark, corrections).collect()}
     assert before == {1: None, 3: 10.0}
     spark.createDataFrame(late, schema).coalesce(1).write.parquet(f"{src}/arrival=00001")
-    S.checkpoint_durations_stream(S.file_stream(spark, src, schema, 1), stored, corrections, progress).awaitTermination()
+    S.run_until_caught_up(S.checkpoint_durations_stream(S.file_stream(spark, src, schema, 1), stored, corrections, progress))
     after = {r.checkpoint_id: r.seconds for r in S.read_corrected_durations(spark, corrections).collect()}
     assert after == {1: None, 2: 4.0, 3: 6.0}
 
@@ -96,7 +96,7 @@ def _check_daily_means_with_lateness(spark):
     src, out, progress = f"{root}/in", f"{root}/out", f"{root}/progress"
     for part in range(3):
         _arrive(spark, src, part, part * 40, 40)
-    S.daily_country_means_stream(S.file_stream(spark, src, SCHEMA, 1), out, progress, lateness="2 days").awaitTermination()
+    S.run_until_caught_up(S.daily_country_means_stream(S.file_stream(spark, src, SCHEMA, 1), out, progress, lateness="2 days"))
     closed = S.read_batches(spark, out).collect()
     days = {(str(r.day), r.countryorigin_iso3): r.lines for r in closed}
     assert days and len(days) == len(closed)  # each day is appended once, when final
