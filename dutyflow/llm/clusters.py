@@ -59,8 +59,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _local_links(left: pd.DataFrame, right: pd.DataFrame | None, similarity: float) -> pd.DataFrame:
     """Per set, its similar sets on the other side and the smallest id that these lead to."""
-    sets = [*left["items"], *(() if right is None else right["items"])]
-    ids = np.concatenate([left["id"], [] if right is None else right["id"]]).astype(np.int64)
+    both = left if right is None else pd.concat([left, right])
+    sets, ids = list(both["items"]), both["id"].to_numpy(np.int64)
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, item, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
