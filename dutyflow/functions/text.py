@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer written as an optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits with an optional fraction (or a bare fraction),
 # and an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # As DECIMAL_PATTERN, and also inf / infinity in any case.
-FLOAT_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))$"
+FLOAT_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))\z"
 # True or False in any case.
-BOOLEAN_PATTERN = r"^(?i:true|false)$"
+BOOLEAN_PATTERN = r"^(?i:true|false)\z"
 
 
 def split_before(c: Column, marker: str) -> Column:
@@ -40,7 +40,7 @@ def extract_all(c: Column, pattern: str, group: int = 1) -> Column:
 
 def is_decimal_text(c: Column) -> Column:
     """True when the text is a decimal number with at most one dot and at least one digit."""
-    return c.rlike(r"^[0-9]*\.?[0-9]*$") & c.rlike("[0-9]")
+    return c.rlike(r"^[0-9]*\.?[0-9]*\z") & c.rlike("[0-9]")
 
 
 # Dekker's splitting constant for IEEE doubles, 2**27 + 1.

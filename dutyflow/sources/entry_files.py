@@ -5,11 +5,11 @@ Spark SQL expressions, so it runs inside whole-stage code generation on the exec
 hold the file; no Python touches the rows:
 
 1. The body is decoded and cut into records with one regular expression that knows quoting:
-   a record is a sequence of unquoted runs and quoted sections (which may hold commas, line
-   breaks and doubled quotes) ending at LF or CRLF. Blank records are dropped; the first
-   record is the header, the others are numbered from 0 (``record_no``).
-2. Each record is split at the commas that lie outside quotes; quoted fields are unquoted
-   and a doubled quote reads as one.
+   a quote at the start of a field opens a quoted section, which may hold commas, line breaks
+   and doubled quotes; any other quote is plain text. Records end at LF or CRLF. Blank records
+   are dropped; the first record is the header, the others are numbered from 0 (``record_no``).
+2. Each record becomes a row and is split into its fields; quoted ones are unquoted and a
+   doubled quote reads as one.
 3. Missing tokens become NULL, integer and decimal fields are checked against their pattern
    and cast, and a record with too many fields, a value of the wrong type, or a file whose
    header is not the expected one, is quarantined with a reason instead of loaded.
@@ -48,28 +48,16 @@ HEADER_TEXT = ",".join(ENTRY_FILE_HEADER)
 INTEGER_FIELDS = ["item_no"]
 DECIMAL_FIELDS = ["dutiablevaluephp", "dutiestaxes", "gross_mass_kg", "exchange_rate"]
 
+# A field: a quote at its very start opens a quoted section, any other quote is plain text.
+QUOTED_START = r'"(?:[^"]++|"")*+"?+'
+FIELD_PATTERN = rf"(?:{QUOTED_START})?+(?:[^,\r\n]++|\r(?!\n))*+"
 # One CSV record and its line ending. Possessive quantifiers keep the match linear and the
 # regex engine's recursion shallow on long records.
-RECORD_PATTERN = r'(?:[^"\r\n]++|\r(?!\n)|"(?:[^"]++|"")*+"?)*+(?:\r?\n|\z)'
+RECORD_PATTERN = rf"{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+(?:\r?\n|\z)"
 # A line ending at the very end of a record.
 RECORD_END_PATTERN = r"(?:\r\n|\n)\z"
-# A quoted section of a record, doubled quotes included.
-QUOTED_PATTERN = r'"(?:[^"]++|"")*+"?'
-
-# Options of Spark's CSV record parser: '"' quotes and escapes itself, whitespace is kept, and
-# NULL comes back only for fields that are absent (an empty field is told apart by the field
-# count, see field_count).
-CSV_RECORD_OPTIONS = {
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "\u0000\u0001",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
-# Parse one field more than the header has, to see records that are too long.
-_PARSE_SCHEMA = ", ".join(f"`f{i}` STRING" for i in range(len(ENTRY_FILE_HEADER) + 1))
+# The expected header as the first line that isn't blank.
+HEADER_PATTERN = rf"\A(?:\r?\n)*+{HEADER_TEXT}(?:\r?\n|\z)"
 
 REASON_BAD_HEADER = "bad_header"
 REASON_TOO_MANY_FIELDS = "too_many_fields"
@@ -84,46 +72,29 @@ def charset(encoding: str) -> str:
     return ENCODING_ALIASES.get(encoding.lower(), encoding)
 
 
-def file_records(body: Column, encoding: str = "latin-1") -> Column:
-    """The non-blank records of a CSV body, line endings removed, header included."""
-    text = F.decode(body, charset(encoding))
+def file_records(text: Column) -> Column:
+    """The non-blank records of a CSV text, line endings removed, header included."""
     raw = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
     stripped = F.transform(raw, lambda r: F.regexp_replace(r, RECORD_END_PATTERN, ""))
     return F.filter(stripped, lambda r: r != F.lit(""))
 
 
-def has_expected_header(records: Column) -> Column:
-    return F.coalesce(F.try_element_at(records, F.lit(1)) == F.lit(HEADER_TEXT), F.lit(False))
+def record_fields(record: Column) -> Column:
+    """The fields of a record as text: a quoted section is unquoted and a doubled quote in it
+    reads as one; what follows the section is kept as it is."""
 
+    def unquoted(field: Column) -> Column:
+        section = F.regexp_extract(field, r'\A"((?:[^"]++|"")*+)', 1)
+        rest = F.regexp_replace(field, rf"\A{QUOTED_START}", "")
+        return F.when(field.startswith('"'), F.concat(F.replace(section, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
-def data_records(records: Column) -> Column:
-    """The records after the header."""
-    return F.slice(records, 2, F.greatest(F.size(records), F.lit(1)))
+    # with a comma before each field no match is empty
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD_PATTERN})"), 1), unquoted)
 
 
-def field_count(record: Column) -> Column:
-    """Number of fields of a record: commas outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(record, QUOTED_PATTERN, "")
-    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + F.lit(1)
-
-
-def parse_record(record: Column) -> Column:
-    """A record as a struct: ``parsed`` (the fields as text f0, f1, ..., unquoted, a doubled
-    quote read as one; an empty field and an absent one both NULL here) and ``count``, the
-    number of fields, which :func:`record_text_fields` uses to tell the two apart."""
-    parsed = F.from_csv(record, _PARSE_SCHEMA, CSV_RECORD_OPTIONS)
-    count = field_count(record)
-    return F.struct(parsed.alias("parsed"), count.alias("count"))
-
-
-def record_text_fields(parsed: Column) -> list[Column]:
-    """The text fields of a :func:`parse_record` struct."""
-    count = parsed.getField("count")
-    values = parsed.getField("parsed")
-    return [
-        F.when(F.lit(i) < count, F.coalesce(values.getField(f"f{i}"), F.lit(""))).alias(name)
-        for i, name in enumerate(ENTRY_FILE_HEADER)
-    ]
+def record_text_fields(fields: Column) -> list[Column]:
+    """The named text fields of a record; missing trailing ones are NULL."""
+    return [F.get(fields, F.lit(i)).alias(name) for i, name in enumerate(ENTRY_FILE_HEADER)]
 
 
 def rejection(count: Column, text: dict[str, Column]) -> Column:
@@ -151,29 +122,23 @@ def spread_files(entry_files: DataFrame) -> DataFrame:
     return entry_files
 
 
+def _texts(entry_files: DataFrame, encoding: str) -> DataFrame:
+    """The files with their decoded ``_text`` and whether it starts with the expected header."""
+    decoded = spread_files(entry_files).withColumn("_text", F.decode("body", charset(encoding))).drop("body")
+    return decoded.withColumn("_header_ok", F.coalesce(F.col("_text").rlike(HEADER_PATTERN), F.lit(False)))
+
+
 def _parsed_records(entry_files: DataFrame, encoding: str = "latin-1") -> DataFrame:
     """One row per data record of every file: file_id, record_no, raw text, field count, the
-    14 text fields and the quarantine reason (NULL for a loadable record)."""
-    per_file = spread_files(entry_files).select("file_id", file_records(F.col("body"), encoding).alias("_records"))
-    # Each record is parsed inside the array that is then exploded, so the parse runs once per
-    # record; the projections after the explode only read fields of the generated struct.
-    records = F.transform(
-        data_records(F.col("_records")), lambda r: F.struct(r.alias("raw_text"), parse_record(r).alias("p"))
-    )
-    exploded = per_file.select(
-        "file_id",
-        has_expected_header(F.col("_records")).alias("_header_ok"),
-        F.posexplode(records).alias("record_no", "_r"),
-    )
-    return _classified(
-        exploded.select(
-            "file_id",
-            F.col("record_no").cast("long").alias("record_no"),
-            F.col("_r.raw_text").alias("raw_text"),
-            "_header_ok",
-            F.col("_r.p").alias("_p"),
-        )
+    14 text fields and the quarantine reason (NULL for a loadable record).
+
+    The raw records are exploded first and parsed one by one, so a row never carries its whole
+    file. In a file without the expected header, the line in its place is record -1."""
+    lines = _texts(entry_files.select("file_id", "body"), encoding).select(
+        "file_id", "_header_ok", F.posexplode(file_records(F.col("_text"))).alias("_place", "raw_text")
     )
+    data = lines.where((F.col("_place") > 0) | ~F.col("_header_ok"))
+    return parsed_lines(data.select("file_id", (F.col("_place") - 1).cast("long").alias("record_no"), "raw_text", "_header_ok"))
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -183,8 +148,9 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     parsed = lines.select(
         "file_id",
         "record_no",
+        "raw_text",
         "_header_ok",
-        F.inline(F.array(F.struct(F.col("raw_text").alias("raw_text"), parse_record(F.col("raw_text")).alias("_p")))),
+        F.explode(F.array(record_fields(F.col("raw_text")))).alias("_fields"),
     )
     return _classified(parsed)
 
@@ -195,8 +161,8 @@ def _classified(parsed: DataFrame) -> DataFrame:
         "record_no",
         "raw_text",
         "_header_ok",
-        F.col("_p.count").alias("_count"),
-        *record_text_fields(F.col("_p")),
+        F.size("_fields").alias("_count"),
+        *record_text_fields(F.col("_fields")),
     )
     reason = rejection(F.col("_count"), {c: F.col(c) for c in ENTRY_FILE_HEADER})
     return texts.withColumn(
@@ -285,28 +251,21 @@ def write_ingest(
 def file_ingest_summary(entry_files: DataFrame, encoding: str = "latin-1") -> DataFrame:
     """Per received file: records (non-blank records after the header), rows loaded and
     records quarantined. Counted per file from its own records, without a shuffle."""
-    per_file = spread_files(entry_files).select(
-        "file_id", "file_name", file_records(F.col("body"), encoding).alias("_records")
-    )
-    parsed = per_file.select(
+    parsed = _texts(entry_files.select("file_id", "file_name", "body"), encoding).select(
         "file_id",
         "file_name",
-        "_records",
-        F.transform(data_records(F.col("_records")), parse_record).alias("_parsed"),
+        "_header_ok",
+        F.transform(F.slice(file_records(F.col("_text")), F.lit(2), F.length("_text") + 1), record_fields).alias("_parsed"),
     )
 
-    def loadable(p: Column) -> Column:
-        fields = record_text_fields(p)
-        return rejection(p.getField("count"), dict(zip(ENTRY_FILE_HEADER, fields))).isNull()
+    def loadable(fields: Column) -> Column:
+        return rejection(F.size(fields), dict(zip(ENTRY_FILE_HEADER, record_text_fields(fields)))).isNull()
 
     per_file = parsed.select(
         "file_id",
         "file_name",
-        F.size("_parsed").cast("long").alias("records"),
-        F.when(has_expected_header(F.col("_records")), F.size(F.filter("_parsed", loadable)))
-        .otherwise(F.lit(0))
-        .cast("long")
-        .alias("loaded"),
+        F.coalesce(F.size("_parsed"), F.lit(0)).cast("long").alias("records"),
+        F.when(F.col("_header_ok"), F.size(F.filter("_parsed", loadable))).otherwise(F.lit(0)).cast("long").alias("loaded"),
     )
     return per_file.withColumn("quarantined", F.col("records") - F.col("loaded"))
 

@@ -80,6 +80,7 @@ def test_dirty_ingest_and_quarantine(dirty):
         (1, 3): "bad_dutiablevaluephp",
         (1, 4): "too_many_fields",
         (1, 5): "bad_item_no",
+        (3, -1): "bad_header",
         (3, 0): "bad_header",
     }
     got_summary = {r.file_id: (r.records, r.loaded, r.quarantined) for r in EF.file_ingest_summary(dirty).collect()}
@@ -201,3 +202,40 @@ def test_spread_files_only_when_splits_are_few(spark):
     one = many.coalesce(1)
     spread = EF.spread_files(one)
     assert spread is not one and spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def _bodies(spark, *texts):
+    rows = [(i, f"f{i}.csv", bytearray(text.encode("latin-1"))) for i, text in enumerate(texts)]
+    return spark.createDataFrame(rows, "file_id bigint, file_name string, body binary")
+
+
+def test_stray_quotes_lose_no_record(spark):
+    # made-up records with quotes in the middle of fields
+    text = EF.HEADER_TEXT + '\nE1,1,,,,12" pipe\nE2,2,,,,"a ""b"" c"d"e,x\nE3,3,,,,x"y,"p,q\nr"\n'
+    files = _bodies(spark, text)
+    got = sorted(tuple(r) for r in EF.csv_scan(files).collect())
+    assert len(got) == 3 and got == sorted(scan_rows([(0, text.encode("latin-1"))]))
+
+
+def test_every_line_is_loaded_or_quarantined(spark):
+    good = EF.HEADER_TEXT + "\n\nE1,1\n"
+    files = _bodies(spark, good, "E2,2\nE3,3\n", "wrong,header", EF.HEADER_TEXT, "", EF.HEADER_TEXT + '\n"E4","4\n"\n')
+    assert [(r.file_id, r.record_no) for r in EF.ingest_entry_files(files).collect()] == [(0, 0)]
+    aside = {(r.file_id, r.record_no, r.raw_text, r.reason) for r in EF.quarantined_records(files).collect()}
+    assert aside == {
+        (1, -1, "E2,2", "bad_header"), (1, 0, "E3,3", "bad_header"), (2, -1, "wrong,header", "bad_header"), (5, 0, '"E4","4\n"', "bad_item_no"),
+    }
+    summary = {r.file_id: (r.records, r.loaded, r.quarantined) for r in EF.file_ingest_summary(files).collect()}
+    assert summary == {0: (1, 1, 0), 1: (1, 0, 1), 2: (0, 0, 0), 3: (0, 0, 0), 4: (0, 0, 0), 5: (1, 0, 1)}
+
+
+def test_a_number_with_a_line_break_is_text(spark):
+    rows = spark.createDataFrame([("1\n", "1")], "a string, b string")
+    assert {r.column_name: r.inferred_type for r in EF.infer_types(rows, ["a", "b"]).collect()} == {"a": "string", "b": "bigint"}
+
+
+def test_rows_do_not_carry_their_file(spark):
+    plan = EF.ingest_entry_files(_bodies(spark, EF.HEADER_TEXT))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate posexplode" in plan
+    above = plan[: plan.index("Generate posexplode")]
+    assert "body" not in above and "_text" not in above.replace("raw_text", "")
