@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dutyflow.functions.values import count_values, nan_as_null, value_desc
 from dutyflow.plans.checkpoints import EVENT_COLUMNS, distinct_events
@@ -88,11 +88,12 @@ def read_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _previous_snapshot(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """The snapshot of the newest micro-batch before ``batch_id``, or None for the first one."""
-    try:
-        df = spark.read.parquet(folder)
-    except Exception:
+    """The snapshot of the newest micro-batch before ``batch_id``, or None for the first one.
+
+    A folder that can't be read fails the batch, since going on without it would lose its rows."""
+    if batch_id == 0:
         return None
+    df = spark.read.parquet(folder)
     earlier = df.where(F.col(BATCH_COLUMN) < F.lit(batch_id))
     newest = earlier.agg(F.max(BATCH_COLUMN)).first()[0]
     if newest is None:
@@ -129,46 +130,23 @@ def country_means_stream(lines: DataFrame, output: str, checkpoint: str, availab
     return _start(writer, checkpoint, available_now)
 
 
-def daily_country_means_stream(
-    lines: DataFrame, output: str, checkpoint: str, available_now: bool = True, lateness: str | None = None
-) -> StreamingQuery:
+def daily_country_means_stream(lines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Lines and mean value per one-day window of loaded_at and origin code.
 
-    Without ``lateness`` (the default) there is no watermark: a line arriving late still counts
-    in its day, state keeps every day, and each micro-batch writes the complete table as a
-    snapshot. With ``lateness`` (such as "30 days") a watermark bounds the state: a day is
-    final, and appended once, when lines more than ``lateness`` newer than its end have been
-    seen, and lines later than that are dropped. :func:`read_batches` then reads the result.
-    """
-    if lateness:
-        # Watermarks need a TIMESTAMP: take the instant whose UTC wall clock is the stored
-        # loaded_at (by microsecond arithmetic, so no time zone or daylight saving enters), so
-        # that day windows, aligned to UTC, are the stored calendar days.
-        event = F.expr(
-            "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', loaded_at))"
-        )
-        source = lines.withColumn("_event", event).withWatermark("_event", lateness)
-        day = F.expr("date_from_unix_date(CAST(floor(unix_micros(w.start) / 86400000000) AS INT))")
-    else:
-        source = lines.withColumn("_event", F.col("loaded_at"))
-        day = F.to_date(F.col("w.start"))
+    There is no watermark: a line arriving late still counts in its day, state keeps every day and
+    origin, and each micro-batch writes the complete table as a snapshot."""
     daily = (
-        source.where(F.col(ORIGIN).isNotNull())
-        .groupBy(F.window(F.col("_event"), "1 day").alias("w"), ORIGIN)
+        lines.where(F.col(ORIGIN).isNotNull())
+        .groupBy(F.window("loaded_at", "1 day").alias("w"), ORIGIN)
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(nan_as_null(VALUE)).alias("_sum"), count_values(VALUE).alias("_n"))
     )
     result = daily.select(
-        day.alias("day"),
+        F.to_date("w.start").alias("day"),
         ORIGIN,
         "lines",
         F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n")).alias("mean_value"),
     )
-    if lateness:
-        writer = result.writeStream.outputMode("append").foreachBatch(
-            lambda batch, batch_id: _write_batch(batch, output, batch_id)
-        )
-    else:
-        writer = result.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(output))
+    writer = result.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(output))
     return _start(writer, checkpoint, available_now)
 
 
@@ -271,12 +249,13 @@ def checkpoint_durations_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = f"{events_output.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-        batch.select(*EVENT_COLUMNS, "logged_at", _run_bucket().alias("run_bucket")).write.mode(
-            "overwrite"
-        ).partitionBy("run_bucket").parquet(target)
+        arrived = batch.select(*EVENT_COLUMNS, "logged_at", _run_bucket().alias("run_bucket"))
+        arrived.write.mode("overwrite").partitionBy("run_bucket").parquet(target)
         touched = batch.select("run_id", _run_bucket().alias("run_bucket")).distinct()
         buckets = [r[0] for r in touched.select("run_bucket").distinct().collect()]
-        stored = spark.read.parquet(events_output).where(
+        # the schema is given, because a batch without events leaves no file to infer it from
+        schema = StructType([*arrived.schema, StructField(BATCH_COLUMN, LongType())])
+        stored = spark.read.schema(schema).parquet(events_output).where(
             (F.col(BATCH_COLUMN) <= F.lit(batch_id)) & F.col("run_bucket").isin(buckets)
         )
         affected = stored.join(touched, ["run_bucket", "run_id"], "left_semi")

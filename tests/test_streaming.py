@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dutyflow.streaming import jobs as S
@@ -78,36 +80,6 @@ def test_late_event_corrects_next_duration(spark):
     assert after == {1: None, 2: 4.0, 3: 6.0}
 
 
-import pytest
-
-
-@pytest.mark.parametrize("zone", ["UTC", "Asia/Manila"])
-def test_daily_means_with_lateness_bound(spark, zone):
-    before = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", zone)
-    try:
-        _check_daily_means_with_lateness(spark)
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", before)
-
-
-def _check_daily_means_with_lateness(spark):
-    root = tempfile.mkdtemp(prefix="stream-daily-")
-    src, out, progress = f"{root}/in", f"{root}/out", f"{root}/progress"
-    for part in range(3):
-        _arrive(spark, src, part, part * 40, 40)
-    S.run_until_caught_up(S.daily_country_means_stream(S.file_stream(spark, src, SCHEMA, 1), out, progress, lateness="2 days"))
-    closed = S.read_batches(spark, out).collect()
-    days = {(str(r.day), r.countryorigin_iso3): r.lines for r in closed}
-    assert days and len(days) == len(closed)  # each day is appended once, when final
-    everything = _lines(spark, 0, 120).where(F.col("countryorigin_iso3").isNotNull())
-    want = {
-        (str(r[0]), r[1]): r[2]
-        for r in everything.groupBy(F.to_date("loaded_at"), "countryorigin_iso3").count().collect()
-    }
-    assert all(want[k] == v for k, v in days.items())
-
-
 def _forget_last_commit(progress):
     """Make it look as if the last micro-batch crashed after writing but before committing."""
     import os
@@ -144,3 +116,21 @@ def test_rerun_after_uncommitted_batch_repeats_nothing(spark):
     assert len(top) == 3 and len(set(top)) == 3
     means = {r.countryorigin_iso3: r.lines for r in S.read_latest_snapshot(spark, results["means"]).collect()}
     assert means["CHN"] == 30 and means["USA"] == 30 and means["chn"] == 30
+
+
+def test_an_unreadable_snapshot_fails_the_batch(spark):
+    folder = tempfile.mkdtemp()
+    assert S._previous_snapshot(spark, folder, 0) is None
+    with pytest.raises(AnalysisException):
+        S._previous_snapshot(spark, folder + "/missing", 3)
+
+
+def test_durations_start_with_an_empty_arrival(spark):
+    src, events, out, progress = (tempfile.mkdtemp() for _ in range(4))
+    schema = "checkpoint_id long, run_id long, mode string, task string, worker_rank int, ts timestamp_ntz, logged_at timestamp_ntz"
+    at = dt.datetime(2019, 1, 1)
+    rows = [(i, 1, "sequential", "load", 0, at + dt.timedelta(seconds=3 * i), at) for i in range(3)]
+    for arrived in ([], rows):
+        spark.createDataFrame(arrived, schema).coalesce(1).write.mode("append").parquet(src)
+        S.run_until_caught_up(S.checkpoint_durations_stream(S.file_stream(spark, src, schema, 1), events, out, progress))
+    assert S.read_corrected_durations(spark, out).count() == 3
