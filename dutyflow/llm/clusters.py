@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,23 +58,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
 
 
-def _local_links(left: pd.DataFrame, right: pd.DataFrame | None, similarity: float) -> pd.DataFrame:
-    """Per set, its similar sets on the other side and the smallest id that these lead to."""
-    both = left if right is None else pd.concat([left, right])
-    sets, ids = list(both["items"]), both["id"].to_numpy(np.int64)
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, item, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+def _local_links(sets: pa.Table, split: int, similarity: float) -> pa.Table:
+    """Per set, its number of similar sets and the smallest id that these lead to. The first ``split``
+    sets are compared with the others, or all with each other if ``split`` is 0."""
+    sets = sets.combine_chunks()
+    ids, sizes = sets["id"].to_numpy(), pc.list_value_length(sets["items"]).to_numpy()
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, item, seen = np.unique(pc.list_flatten(sets["items"]).to_numpy(), return_inverse=True, return_counts=True)
     shared = seen[item] > 1  # an item of one set adds to no intersection
     _, item = np.unique(item[shared], return_inverse=True)
     width = (int(item.max()) if len(item) else 0) // 64 + 1
-    bits = np.zeros((len(sets), width), np.uint64)
+    bits = np.zeros((len(ids), width), np.uint64)
     np.bitwise_or.at(bits, (owner[shared], item // 64), np.uint64(1) << (item % 64).astype(np.uint64))
-    first, label = (0 if right is None else len(left)), np.arange(len(sets))
-    links = np.zeros(len(sets), np.int64)
-    for i in range(len(left)):
-        start = max(first, i + 1)
-        near = np.arange(start, len(sets))
+    label, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+    for i in range(split or len(ids)):
+        near = np.arange(max(split, i + 1), len(ids))
         near = near[np.minimum(sizes[i], sizes[near]) >= similarity * np.maximum(sizes[i], sizes[near])]
         common = np.bitwise_count(bits[near] & bits[i]).sum(1, dtype=np.int64)
         near = near[common >= similarity * (sizes[i] + sizes[near] - common) - 1e-9]
@@ -83,9 +82,10 @@ def _local_links(left: pd.DataFrame, right: pd.DataFrame | None, similarity: flo
             joined = np.unique(label[np.append(near, i)])
             if len(joined) > 1:
                 label[np.isin(label, joined)] = joined[0]
-    least = np.full(len(sets), np.iinfo(np.int64).max)
+    least = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(least, label, ids)
-    return pd.DataFrame({"id": ids, "leads_to": least[label], "links": links})[links > 0]
+    linked = links > 0
+    return pa.table({"id": ids[linked], "leads_to": least[label][linked], "links": links[linked]})
 
 
 def exact_links(sets: DataFrame, similarity: float) -> DataFrame:
@@ -103,12 +103,14 @@ def exact_links(sets: DataFrame, similarity: float) -> DataFrame:
         lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j")),
     )
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        i, j = group["i"].iloc[0], group["j"].iloc[0]
-        left, right = group[group["block"] == i], None if i == j else group[group["block"] == j]
-        if len(left) == 0 or right is not None and len(right) == 0:
-            return pd.DataFrame({"id": [], "leads_to": [], "links": []}).astype("int64")
-        return _local_links(left, right, similarity)
+    def compare(group: pa.Table) -> pa.Table:
+        i, j = group["i"][0].as_py(), group["j"][0].as_py()
+        if i == j:
+            return _local_links(group, 0, similarity)
+        left, right = (group.filter(pc.equal(group["block"], side)) for side in (i, j))
+        if not len(left) or not len(right):
+            return _local_links(group.slice(0, 1), 0, similarity)
+        return _local_links(pa.concat_tables([left, right]), len(left), similarity)
 
     pairs = placed.select("cluster", "id", "items", "block", F.inline(others))
-    return pairs.groupBy("cluster", "i", "j").applyInPandas(compare, "id long, leads_to long, links long")
+    return pairs.groupBy("cluster", "i", "j").applyInArrow(compare, "id long, leads_to long, links long")

@@ -30,14 +30,19 @@ DEPTH = 6  # shared tokens from the root to a bucket
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingles(text: str, words: int = WORDS) -> np.ndarray:
-    """Hashes of the distinct word n-grams of a text; all its words together if it has fewer than n."""
-    hashes = np.array([xxh3_64_intdigest(word) for word in text.encode().split()], np.uint64)
+def word_grams(text: str, words: int = WORDS) -> np.ndarray:
+    """Hashes of the word n-grams of a text; of all its words together if it has fewer than n."""
+    hashes = np.fromiter(map(xxh3_64_intdigest, text.encode().split()), np.uint64)
     count = max(1, len(hashes) - words + 1) if len(hashes) else 0
     grams = np.zeros(count, np.uint64)
     for i in range(min(words, len(hashes))):
         grams = grams * MIX + hashes[i : i + count]
-    return np.unique(_mixed(grams))
+    return _mixed(grams)
+
+
+def shingles(text: str, words: int = WORDS) -> np.ndarray:
+    """The distinct word n-grams of a text, as sorted hashes."""
+    return np.unique(word_grams(text, words))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -61,21 +66,32 @@ class Paths:
 
     def __init__(self, runs: int) -> None:
         odd = np.random.default_rng(7)
-        self.factors = odd.integers(0, 2**63, TOKENS, np.uint64) * np.uint64(2) + np.uint64(1)
+        self.factors = odd.integers(0, 2**31, (TOKENS, 1), np.uint32) * np.uint32(2) + np.uint32(1)
         self.roots = _mixed(np.arange(1, runs + 1, dtype=np.uint64))
         self.places = _mixed(np.arange(1, TOKENS + 1, dtype=np.uint64) * MIX)
-        self.taken = np.uint64(int(2**64 / (SIMILARITY * TOKENS)))
-
-    def ends(self, grams: np.ndarray) -> np.ndarray:
-        if not len(grams):
-            return np.zeros(0, np.int64)
-        least = np.array([(grams * factor).min() for factor in self.factors]) * MIX
-        nodes = self.roots
+        self.taken = np.uint32(int(2**32 / (SIMILARITY * TOKENS)))
+
+    def tokens(self, grams: np.ndarray) -> np.ndarray:
+        """The MinHash values of a set. Grams may repeat."""
+        short, least = (grams >> np.uint64(32)).astype(np.uint32), np.full(TOKENS, np.iinfo(np.uint32).max)
+        for at in range(0, len(short), 1024):
+            least = np.minimum(least, (short[at : at + 1024] * self.factors).min(1))
+        return least
+
+    def ends(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The places in the list and the buckets of all sets that aren't empty."""
+        filled = np.array([i for i, grams in enumerate(sets) if len(grams)], np.int64)
+        if not len(filled):
+            return filled, filled
+        least = np.array([self.tokens(sets[i]) for i in filled]).astype(np.uint64) * MIX
+        owner, nodes = np.repeat(np.arange(len(filled)), len(self.roots)), np.tile(self.roots, len(filled))
         for _ in range(DEPTH):
             # whether a token is taken depends on the point and its place alone, so it is the same for all sets
-            at, place = np.nonzero(_mixed(nodes[:, None] ^ self.places) < self.taken)
-            nodes = np.unique(_mixed(nodes[at] * MIX + (least[place] ^ self.places[place])))
-        return nodes.astype(np.int64)
+            drawn = (nodes.astype(np.uint32)[:, None] ^ self.places.astype(np.uint32)) * np.uint32(0x9E3779B1)
+            at, place = np.nonzero(drawn < self.taken)
+            owner = owner[at]
+            nodes = _mixed(_mixed(nodes[at] * MIX + (least[owner, place] ^ self.places[place])))
+        return filled[owner], nodes.view(np.int64)
 
 
 def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -90,20 +106,16 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = Paths(runs)
         for batch in batches:
-            ends = [paths.ends(shingles(value.as_py())) for value in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(ends, pa.list_(pa.int64()))], ["id", "same", "buckets"]
-            )
+            ids = batch.column(0).to_numpy()
+            for start in range(0, len(ids), 32):
+                at, buckets = paths.ends([word_grams(value.as_py()) for value in batch.column(1)[start : start + 32]])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[start + at]), pa.array(buckets)], ["id", "bucket"])
 
     named = docs.select(F.col(id).cast("long").alias("id"), text_or_empty(text).alias("text"))
-    with_words = named.where(F.col("text").rlike(r"[^\s]"))
-    keyed = with_words.select("id", F.unhex(F.md5("text")).alias("same"), "text")
-    copies = reliable_checkpoint(
-        keyed.select("id", "same").groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    )
-    walked = keyed.mapInArrow(walk, "id long, same binary, buckets array<long>")
-    distinct = walked.join(copies.select(F.col("first").alias("id")), "id", "left_semi")
-    buckets = distinct.select("id", F.explode("buckets").alias("bucket"))
+    keyed = named.where(F.col("text").rlike(r"[^\s]")).select("id", F.unhex(F.md5("text")).alias("same"))
+    copies = reliable_checkpoint(keyed.groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
+    distinct = named.join(copies.select(F.col("first").alias("id")), "id", "left_semi")
+    buckets = distinct.mapInArrow(walk, "id long, bucket long")
     clusters = connected_components(star_links(reliable_checkpoint(buckets)))
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
