@@ -26,15 +26,20 @@ MOST_DIFFERENT_BITS = 28  # of 128 that keep one bit of a MinHash value each: un
 MIX = np.uint32(0x9E3779B1)
 
 
-def char_shingles(line: str) -> np.ndarray:
-    """Hashes of the distinct five-character strings of a line, or of the whole of a shorter one."""
+def char_grams(line: str) -> np.ndarray:
+    """Hashes of the five-character strings of a line, or of the whole of a shorter one."""
     chars = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32)
     count = max(1, len(chars) - CHARS + 1) if len(chars) else 0
     grams = np.zeros(count, np.uint32)
     for i in range(min(CHARS, len(chars))):
         grams = (grams ^ chars[i : i + count]) * MIX
         grams ^= grams >> np.uint32(15)
-    return np.unique(grams)
+    return grams
+
+
+def char_shingles(line: str) -> np.ndarray:
+    """The distinct five-character strings of a line, as sorted hashes."""
+    return np.unique(char_grams(line))
 
 
 class Signatures:
@@ -43,18 +48,20 @@ class Signatures:
         self.factors = (odd.integers(0, 2**31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
         self.salts = odd.integers(0, 2**63, (BANDS, BAND_ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
 
-    def of(self, line: str) -> tuple[np.ndarray, np.ndarray]:
-        """The band keys of a line, and 128 bits that agree between lines the more similar they are."""
-        grams, least = char_shingles(line), np.full(BANDS * BAND_ROWS, np.iinfo(np.uint32).max)
-        for at in range(0, len(grams), 2048):
-            least = np.minimum(least, (grams[at : at + 2048] * self.factors).min(1))
-        bands = (least.reshape(BANDS, BAND_ROWS).astype(np.uint64) * self.salts).sum(1, dtype=np.uint64)
-        mixed = least[:128] * MIX
-        return bands.view(np.int64), np.packbits(mixed >> np.uint32(31) & np.uint32(1)).view(np.int64)
+    def of(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The band keys of each line, and 128 bits that agree between lines the more similar they are."""
+        least = np.full((len(lines), BANDS * BAND_ROWS), np.iinfo(np.uint32).max)
+        for own, line in zip(least, lines):
+            grams = char_grams(line)
+            for at in range(0, len(grams), 2048):
+                np.minimum(own, (grams[at : at + 2048] * self.factors).min(1), out=own)
+        bands = (least.reshape(-1, BANDS, BAND_ROWS).astype(np.uint64) * self.salts).sum(2, dtype=np.uint64)
+        mixed = least[:, :128] * MIX
+        return bands.view(np.int64), np.packbits((mixed >> np.uint32(31)).astype(np.uint8), axis=1).view(np.int64)
 
 
 def _trimmed(line: Column) -> Column:
-    return F.regexp_replace(line, r"^\s+|\s+$", "")
+    return F.btrim(line, F.lit(" \t\n\x0b\f\r"))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -71,20 +78,17 @@ def _candidates(lines: DataFrame) -> DataFrame:
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures, done = Signatures(), set()
         for batch in batches:
-            ids, keys, bits = [], [], []
-            for id, line in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if id not in done:
-                    done.add(id)
-                    own, sketch = signatures.of(line.as_py())
-                    ids.append(np.full(BANDS, id))
-                    keys.append(own)
-                    bits.append(np.tile(sketch, (BANDS, 1)))
-            if len(done) > 500_000:  # only spares work, so it may start afresh
-                done.clear()
-            if ids:
-                sketches = np.concatenate(bits)
-                columns = np.concatenate(keys), np.concatenate(ids), sketches[:, 0], sketches[:, 1]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["band", "id", "bits_1", "bits_2"])
+            for at in range(0, len(batch), 1024):
+                part = batch.slice(at, 1024)
+                new = {id: line for id, line in zip(part.column(0).to_pylist(), part.column(1)) if id not in done}
+                done.update(new)
+                if len(done) > 500_000:  # only spares work, so it may start afresh
+                    done.clear()
+                if new:
+                    keys, bits = signatures.of([line.as_py() for line in new.values()])
+                    ids, bits = np.repeat(list(new), BANDS), np.repeat(bits, BANDS, 0)
+                    columns = keys.ravel(), ids, bits[:, 0].copy(), bits[:, 1].copy()
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["band", "id", "bits_1", "bits_2"])
 
     signed = lines.select("line_id", "line").mapInArrow(sign, "band long, id long, bits_1 long, bits_2 long")
     first = F.min(F.struct("id", "bits_1", "bits_2")).over(Window.partitionBy("band")).alias("first")
