@@ -96,9 +96,10 @@ def _later_holders(held: DataFrame, first_too: bool) -> DataFrame:
     """(id, names): per document the names that a smaller document holds, or any other one.
 
     The smallest holder of a name comes from a partial aggregation, and adaptive execution splits the
-    join where one name is held by very many documents."""
-    holders = held.groupBy("name").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    later = held.join(holders, "name")
+    join where one name is held by very many documents. Only what is needed of a name is shuffled, as
+    most names have one holder."""
+    counted = [F.count("*").alias("n")] + ([] if first_too else [F.min("id").alias("first")])
+    later = held.join(held.groupBy("name").agg(*counted).where("n > 1"), "name")
     if not first_too:
         later = later.where("id > first")
     return later.groupBy("id").agg(F.collect_list("name").alias("names"))
@@ -134,9 +135,11 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
         text_or_empty(text).cast("binary").alias("data"),
         F.unhex(F.sha2(text_or_empty(text), 256)).alias("same"),
     )
-    firsts = given.groupBy("same").agg(F.min("id").alias("first"))
-    found = repeated_passages(docs, id, text)
-    marked = given.join(firsts, "same").join(found, "id", "left")
+    # all about a document is put together before its text is moved, which then happens once
+    keys = given.select("id", "same").distinct()
+    firsts = keys.groupBy("same").agg(F.min("id").alias("first"))
+    known = keys.join(firsts, "same").join(repeated_passages(docs, id, text), "id", "left")
+    marked = given.join(known, ["id", "same"], "left")
     is_copy = F.coalesce(F.col("id") > F.col("first"), F.lit(False)) & (F.length("data") >= PASSAGE)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
