@@ -32,6 +32,7 @@ COPY_RATIO = 1.15  # a vector is also filed under centres up to this many times
 SEARCH_RATIO = 1.5
 LEAST_CANDIDATES = 1000  # vectors that a query is compared with at least, if there are as many
 BLOCK_ROWS = 4096
+FIT_BLOCK = 1024  # points compared with all centres at a time while fitting
 
 
 @dataclass
@@ -83,6 +84,14 @@ class Lists:
         return np.take_along_axis(beam, order, 1), np.sqrt(np.maximum(0, np.take_along_axis(found, order, 1)))
 
 
+def _gaps(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """Squared distances to all centres, less each point's own square, for a bounded block of points
+    at a time."""
+    norms = (centres**2).sum(1)
+    for at in range(0, len(points), FIT_BLOCK):
+        yield norms - 2 * points[at : at + FIT_BLOCK] @ centres.T
+
+
 def balanced_centres(points: np.ndarray, lists: int, rounds: int = 6) -> np.ndarray:
     """Centres of about equally large clusters: halves of halves, then moved by k-means in which a
     large cluster is penalised."""
@@ -103,8 +112,7 @@ def balanced_centres(points: np.ndarray, lists: int, rounds: int = 6) -> np.ndar
     centres = np.array([part.mean(0) for part in parts])
     penalty = np.zeros(len(centres))
     for _ in range(rounds):
-        gaps = (centres**2).sum(1) - 2 * points @ centres.T + penalty
-        home = gaps.argmin(1)
+        home = np.concatenate([(gaps + penalty).argmin(1) for gaps in _gaps(points, centres)])
         sizes = np.bincount(home, minlength=len(centres))
         sums = np.zeros_like(centres)
         np.add.at(sums, home, points)
@@ -119,9 +127,12 @@ def fit_lists(vectors: DataFrame, count: int, longest: float) -> Lists:
     fitted = Lists(np.zeros((0, 0)), np.zeros((0, 0), int), longest)
     points = fitted.lifted(np.stack(sample).astype(float), query=False)
     fitted.centres = balanced_centres(points, min(MOST_LISTS, max(1, count // LIST_ROWS), max(1, len(points) // 4)))
-    gaps = (fitted.centres**2).sum(1) - 2 * fitted.centres @ fitted.centres.T
-    np.fill_diagonal(gaps, np.inf)
-    fitted.neighbours = np.argsort(gaps, 1, kind="stable")[:, : min(GRAPH_NEIGHBOURS, max(1, len(gaps) - 1))]
+    width, near = min(GRAPH_NEIGHBOURS, max(1, len(fitted.centres) - 1)), []
+    for block, gaps in enumerate(_gaps(fitted.centres, fitted.centres)):
+        own = np.arange(len(gaps))
+        gaps[own, block * FIT_BLOCK + own] = np.inf
+        near.append(np.argsort(gaps, 1, kind="stable")[:, :width].copy())
+    fitted.neighbours = np.concatenate(near)
     return fitted
 
 
