@@ -1,9 +1,12 @@
 """Approximate nearest neighbours by inner product, over balanced posting lists.
 
 A bounded sample fixes the centres of the lists; every vector is then filed under its nearest centre
-and, near a border, under others that are about as near. A query searches the lists whose centres
-are not much further than its nearest one. The centres are kept in memory with a graph of their
-neighbours, which is walked instead of comparing with all of them.
+and, near a border, under others that are about as near. The centres are kept in memory with a graph of
+their neighbours, which is walked instead of comparing with all of them when vectors are filed.
+
+A query searches the lists with the nearest centres. How many is measured on the table itself: a
+sample of the queries is compared with every vector, and as many lists are searched as hold the
+wanted share of the neighbours found that way.
 
 Equal vectors are searched as one. Lists are cut into blocks, so no task holds a whole list.
 """
@@ -26,10 +29,11 @@ SAMPLE_ROWS = 50_000  # vectors that the centres are fitted on
 LIST_ROWS = 128  # vectors per list aimed at
 MOST_LISTS = 8192
 GRAPH_NEIGHBOURS = 16
-BEAM = 64  # centres kept while walking the graph; the most lists that a query searches
+BEAM = 64  # centres kept while walking the graph
 COPIES = 4
 COPY_RATIO = 1.15  # a vector is also filed under centres up to this many times its nearest distance
-SEARCH_RATIO = 1.5
+RECALL = 0.98  # share of the true neighbours that the searched lists hold, measured on a sample
+SAMPLE_QUERIES = 256
 LEAST_CANDIDATES = 1000  # vectors that a query is compared with at least, if there are as many
 BLOCK_ROWS = 4096
 FIT_BLOCK = 1024  # points compared with all centres at a time while fitting
@@ -83,6 +87,10 @@ class Lists:
         order = np.argsort(found, 1, kind="stable")
         return np.take_along_axis(beam, order, 1), np.sqrt(np.maximum(0, np.take_along_axis(found, order, 1)))
 
+    def ordered(self, points: np.ndarray) -> np.ndarray:
+        """All centres per point, nearest first."""
+        return np.argsort((self.centres**2).sum(1) - 2 * points @ self.centres.T, 1, kind="stable")
+
 
 def _gaps(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
     """Squared distances to all centres, less each point's own square, for a bounded block of points
@@ -121,8 +129,8 @@ def balanced_centres(points: np.ndarray, lists: int, rounds: int = 6) -> np.ndar
     return centres
 
 
-def fit_lists(vectors: DataFrame, count: int, longest: float) -> Lists:
-    """Fits the lists on the SAMPLE_ROWS vectors that come first by hash."""
+def fit_lists(vectors: DataFrame, count: int, longest: float) -> tuple[Lists, np.ndarray]:
+    """Fits the lists on the SAMPLE_ROWS vectors that come first by hash, and returns these too."""
     sample = vectors.orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
     fitted = Lists(np.zeros((0, 0)), np.zeros((0, 0), int), longest)
     points = fitted.lifted(np.stack(sample).astype(float), query=False)
@@ -133,7 +141,7 @@ def fit_lists(vectors: DataFrame, count: int, longest: float) -> Lists:
         gaps[own, block * FIT_BLOCK + own] = np.inf
         near.append(np.argsort(gaps, 1, kind="stable")[:, :width].copy())
     fitted.neighbours = np.concatenate(near)
-    return fitted
+    return fitted, points
 
 
 def usable(vector: str, size: int | None = None) -> Column:
@@ -143,27 +151,83 @@ def usable(vector: str, size: int | None = None) -> Column:
     return F.coalesce(fits if size is None else fits & (F.size(vector) == size), F.lit(False))
 
 
-def _filed(vectors: DataFrame, lists: Lists, query: bool) -> DataFrame:
-    """One row per vector and list to file it under or search for it."""
-    ratio, most = (SEARCH_RATIO, BEAM) if query else (COPY_RATIO, COPIES)
+def _filed(vectors: DataFrame, lists: Lists) -> DataFrame:
+    """One row per vector and list to file it under."""
     shared = vectors.sparkSession.sparkContext.broadcast(lists)
 
     def file(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in batches:
             for at in range(0, len(whole), 512):
                 batch = whole.iloc[at : at + 512]
-                ids, gaps = shared.value.nearest(shared.value.lifted(np.stack(batch["vector"]).astype(float), query))
-                taken = gaps <= ratio * gaps[:, :1] + 1e-9
-                if query:  # go on until there is enough to choose from
-                    rows = shared.value.rows[ids]
-                    taken |= rows.cumsum(1) - rows < LEAST_CANDIDATES
-                taken = taken[:, :most]
-                row, place = np.nonzero(taken)
+                ids, gaps = shared.value.nearest(shared.value.lifted(np.stack(batch["vector"]).astype(float), query=False))
+                row, place = np.nonzero((gaps <= COPY_RATIO * gaps[:, :1] + 1e-9)[:, :COPIES])
                 yield batch.iloc[row].assign(list=ids[row, place])
 
     return vectors.mapInPandas(file, StructType([*vectors.schema, StructField("list", LongType())]))
 
 
+def _asked(queries: DataFrame, lists: Lists, searched: int) -> DataFrame:
+    """One row per query and list to search: the ``searched`` nearest ones, and more until there are
+    LEAST_CANDIDATES to choose from."""
+    shared = queries.sparkSession.sparkContext.broadcast(lists)
+
+    def ask(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for whole in batches:
+            for at in range(0, len(whole), 512):
+                batch = whole.iloc[at : at + 512]
+                ids = shared.value.ordered(shared.value.lifted(np.stack(batch["vector"]).astype(float), query=True))
+                rows = shared.value.rows[ids]
+                taken = rows.cumsum(1) - rows < LEAST_CANDIDATES
+                taken[:, :searched] = True
+                row, place = np.nonzero(taken)
+                yield batch.iloc[row].assign(list=ids[row, place])
+
+    return queries.mapInPandas(ask, StructType([*queries.schema, StructField("list", LongType())]))
+
+
+def lists_needed(queries: DataFrame, filed: DataFrame, lists: Lists, points: np.ndarray, k: int) -> int:
+    """The number of nearest lists that hold RECALL of the k nearest vectors of a sample of queries,
+    which is compared with all filed vectors.
+
+    The k + 1 nearest of ``points``, a part of the vectors, bound the scores that matter."""
+    sample = queries.orderBy("key").limit(SAMPLE_QUERIES).toPandas()
+    if sample.empty:
+        return 1
+    keys, asked = sample["key"].to_numpy(), lists.lifted(np.stack(sample["vector"]).astype(float), query=True)
+    floor = np.full(len(asked), -np.inf)
+    if len(points) > k:
+        for i, query in enumerate(asked):
+            floor[i] = np.partition(points @ query, -k - 1)[-k - 1] - 1e-9
+    most = COPIES * (k + 1)  # rows that hold k + 1 different vectors for certain
+    shared = filed.sparkSession.sparkContext.broadcast((lists, keys, asked, floor))
+
+    def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lists, keys, asked, least = shared.value
+        for batch in batches:
+            if batch.empty:
+                continue
+            scores = asked @ lists.lifted(np.stack(batch["vector"]).astype(float), query=False).T
+            if len(batch) > most:
+                least = np.maximum(least, np.partition(scores, -most, 1)[:, -most])
+            query, row = np.nonzero(scores >= least[:, None])
+            held = batch[["same", "list"]].iloc[row]
+            yield held.assign(key=keys[query], score=scores[query, row])
+
+    compared = filed.select("vector", F.xxhash64("vector").alias("same"), "list").mapInPandas(
+        compare, "same long, list long, key long, score double"
+    )
+    best = Window.partitionBy("key").orderBy(F.desc("score"), "same")
+    near = compared.withColumn("n", F.row_number().over(best)).where(F.col("n") <= most).toPandas()
+    near = near[near["same"] != near["key"]]
+    if near.empty:
+        return 1
+    places = np.argsort(lists.ordered(asked), 1)
+    near["place"] = places[pd.Index(keys).get_indexer(near["key"]), near["list"]]
+    vectors = near.groupby(["key", "same"], as_index=False).agg(score=("score", "max"), place=("place", "min"))
+    nearest = vectors.sort_values("score", ascending=False).groupby("key").head(k)
+    return int(np.quantile(nearest["place"], RECALL, method="higher")) + 1
+
+
 def _blocks(filed: DataFrame, name: str) -> DataFrame:
     """Per list, the number of blocks that its rows need."""
     return filed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
@@ -189,15 +253,15 @@ def nearest_neighbours(
     distinct = reliable_checkpoint(first.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     totals = distinct.agg(F.count("*").alias("n"), F.max(length).alias("longest")).first()
-    lists = fit_lists(distinct, totals["n"], totals["longest"])
+    lists, points = fit_lists(distinct, totals["n"], totals["longest"])
 
     wanted = given.where("is_query").select("id", "vector")
     searched = wanted.select("vector").distinct().select(F.xxhash64("vector").alias("key"), "vector")
-    filed = reliable_checkpoint(_filed(distinct, lists, query=False))
+    filed = reliable_checkpoint(_filed(distinct, lists))
     lists.rows = np.zeros(len(lists.centres), int)
     for row in filed.groupBy("list").count().collect():  # a row per list, MOST_LISTS at most
         lists.rows[row["list"]] = row["count"]
-    asked = _filed(searched, lists, query=True)
+    asked = _asked(searched, lists, lists_needed(searched, filed, lists, points, k))
     sizes = F.broadcast(_blocks(filed, "vector_blocks").join(_blocks(asked, "query_blocks"), "list"))  # a row per list
 
     def block(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -228,6 +292,9 @@ def nearest_neighbours(
     # a vector filed under several lists is found several times
     best = found.groupBy("key", F.get("ids", F.lit(0)).alias("first")).agg(F.first("ids").alias("ids"), F.max("score").alias("score"))
     order = [F.desc("score"), "id"]
+    # each vector has an id of its own, so the ids of the k + 1 nearest vectors suffice
+    foremost = Window.partitionBy("key").orderBy(F.desc("score"), "first")
+    best = best.withColumn("n", F.row_number().over(foremost)).where(F.col("n") <= k + 1)
     near = best.select("key", "score", F.explode("ids").alias("id"))
     near = near.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(*order))).where(F.col("n") <= k + 1)
     pairs = near.groupBy("key").agg(F.collect_list(F.struct("score", "id")).alias("near"))

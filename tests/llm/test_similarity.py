@@ -92,3 +92,17 @@ def test_nearest_neighbours(spark, mid_dir):
         assert own.score.to_numpy() == pytest.approx(scores[[int(np.flatnonzero(ids == i)[0]) for i in own.vec_id]], rel=1e-9)
         hits, total = hits + len(set(own.vec_id) & set(ids[order])), total + len(order)
     assert hits >= 0.9 * total
+
+
+def test_neighbours_are_found_where_few_rows_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_ROWS", 16)  # many lists from a small table
+    vectors = np.random.default_rng(5).normal(size=(20_000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbours(table, F.col("vec_id") % 100 == 0).toPandas().groupby("query_id")["vec_id"].agg(set)
+    hits = 0
+    for at in range(0, len(vectors), 100):
+        scores = vectors @ vectors[at]
+        scores[at] = -2
+        hits += len(got[at] & set(np.argsort(-scores)[:20]))
+    assert hits >= 0.95 * 20 * len(got) and len(got) == 200
