@@ -1,8 +1,10 @@
 """The main text of web pages, found by scoring the elements that hold their paragraphs.
 
 Each paragraph gives points for its length and commas to the elements around it, fewer the further
-out they are, and fewer the more of it is link text. The element with the most points is the article;
-siblings that score well too belong to it. Page furniture is known by its tags and class names.
+out they are, and fewer the more of it is link text. The element with the most points is the article,
+or if it lies inside an article or main element, all of that. Siblings that score well too belong to it,
+and so do headings, paragraphs and sections beside it that are text of their own rather than links.
+Page furniture is known by its tags and class names.
 """
 
 from __future__ import annotations
@@ -48,6 +50,11 @@ FURNITURE_NAMES = re.compile(
 ARTICLE_POINTS = {"article": 25.0, "main": 10.0}
 MOST_LINK_TEXT = 0.5
 SIBLING_SHARE = 0.2
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PASSAGES = frozenset("p section blockquote pre".split())
+PASSAGE_CHARS = 80  # a shorter passage beside the article belongs to it only if it ends a sentence
+MOST_PASSAGE_LINKS = 0.25
+SENTENCE_END = re.compile(r"[.!?…。！？][\"'”’»)\]]*$")
 SPACES = re.compile(r"\s+")
 
 
@@ -133,8 +140,39 @@ class PageReader(HTMLParser):
         if self.in_link:
             self.link_chars += len(data)
 
+    def _whole(self, best: int) -> int:
+        """The outermost article around an element, else the outermost main element, else itself."""
+        around = {}
+        at = best
+        while at:
+            around[self.tags[at]] = at
+            at = self.parents[at]
+        return around.get("article", around.get("main", best))
+
+    def _passages(self) -> list[bool]:
+        """For each element, whether it is a heading or passage that can stand beside the article."""
+        chars, links, last = ([0] * len(self.tags) for _ in range(3))
+        for at, (text, link_chars, element) in enumerate(self.blocks):
+            chars[element] += len(text)
+            links[element] += link_chars
+            last[element] = at
+        for i in range(len(self.tags) - 1, 0, -1):
+            parent = self.parents[i]
+            chars[parent] += chars[i]
+            links[parent] += links[i]
+            last[parent] = max(last[parent], last[i])
+
+        def stands(i: int) -> bool:
+            if self.tags[i] in HEADINGS:
+                return 0 < chars[i] and links[i] <= MOST_LINK_TEXT * chars[i]
+            if self.tags[i] not in PASSAGES or not chars[i] or links[i] > MOST_PASSAGE_LINKS * chars[i]:
+                return False
+            return chars[i] >= PASSAGE_CHARS or bool(SENTENCE_END.search(self.blocks[last[i]][0]))
+
+        return [stands(i) for i in range(len(self.tags))]
+
     def article(self) -> str:
-        """The text of the best element and of its siblings that belong to it."""
+        """The text of the best element, or the article around it, and of the siblings that belong to it."""
         points = [ARTICLE_POINTS.get(tag, 0.0) for tag in self.tags]
         held = [0.0] * len(self.tags)
         for text, link_chars, element in self.blocks:
@@ -151,10 +189,12 @@ class PageReader(HTMLParser):
         if not found:
             return ""
         best = max(found, key=points.__getitem__)
+        whole, passages = self._whole(best), self._passages()
         kept = [False] * len(self.tags)
         for i in range(len(self.tags)):
-            sibling = i and best and self.parents[i] == self.parents[best] and held[i] and points[i] >= SIBLING_SHARE * points[best]
-            kept[i] = i == best or bool(sibling) or bool(i) and kept[self.parents[i]]
+            beside = i and whole and self.parents[i] == self.parents[whole]
+            sibling = beside and (passages[i] or held[i] and points[i] >= SIBLING_SHARE * points[best])
+            kept[i] = i == whole or bool(sibling) or bool(i) and kept[self.parents[i]]
         lists = {"li", "td", "th", "dd", "dt", "div", "#page", "body"}
         return " ".join(
             text

@@ -153,3 +153,11 @@ def test_main_text(spark):
     got = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
     article = "A title First, a paragraph & some words, long enough to count as text. Second paragraph, with a link, and more."
     assert got == {1: article, 2: "", 3: "", 4: "plain text"}
+
+
+def test_long_articles_keep_what_stands_beside_their_body():
+    body = "<p>A paragraph of the body, with commas, and enough words to count as text, as it should.</p>" * 40
+    rest = "<h1>The title</h1><p>The lead.</p><div>{}</div><section><h2>Notes</h2><p>A short note.</p></section>"
+    for page in ("<article>{}</article>", "<main>{}</main>", "<div>{}<p><a href=/>Read more.</a></p></div>"):
+        text = main_text.main_text(page.format(rest.format(body)))
+        assert text.startswith("The title The lead. A paragraph") and text.endswith("should. Notes A short note.")
