@@ -40,13 +40,22 @@ ENDED_BY_NEXT = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|"
-    r"comments?|commentlist|disqus|replies|respond|sidebar|side-?bar|widgets?|related|recommend\w*|more-?stories|"
-    r"nav\w*|menu\w*|breadcrumbs?|pagination|pager|toolbar|masthead|footer|site-?header|share|sharing|social|"
-    r"newsletter|subscri\w*|sign-?up|login|search-?form|skip-?link|hidden)(?:$|[\s_-])",
+_NAMES = (
+    "ads?|advert[a-z]*|sponsor[a-z]*|banner|promo[a-z]*|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|"
+    "comments?|commentlist|disqus|replies|respond|sidebar|side-bar|widgets?|related|recommend[a-z]*|more-?stories|"
+    "nav[a-z]*|menu[a-z]*|breadcrumbs?|pagination|pager|toolbar|masthead|footer|site-?header|share|sharing|social|"
+    "newsletter|subscri[a-z]*|sign-?up|login|search-?form|skip-?link|hidden"
+)
+# A whole class name or id: what the element is, perhaps with its place before and its part or number behind.
+# Names such as no-sidebar or overflow-hidden say something else.
+FURNITURE_NAME = re.compile(
+    r"(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|mobile|post|entry|article|blog|user|js|wp)[_-]+)*"
+    rf"(?:{_NAMES})(?:[_-]+(?:{_NAMES}|[0-9]+|area|bar|block|box|buttons?|container|content|form|icons?|inner|items?|left|links?|"
+    r"lists?|main|articles|posts|primary|right|secondary|section|slot|stories|text|title|top|bottom|unit|wrap|wrapper))*",
     re.IGNORECASE,
 )
+COMMENTS = re.compile(r"comment|disqus|replies|respond", re.IGNORECASE)  # can be longer than the article
+MOST_PAGE_TEXT = 0.75  # an element with more of the paragraph text is no furniture, whatever its name
 ARTICLE_POINTS = {"article": 25.0, "main": 10.0}
 MOST_LINK_TEXT = 0.5
 SIBLING_SHARE = 0.2
@@ -62,10 +71,10 @@ class PageReader(HTMLParser):
     """Reads a page into its elements and text blocks. Elements are numbered in page order, so a
     parent always comes before its children."""
 
-    def __init__(self, by_name: bool) -> None:
+    def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.by_name = by_name
         self.tags, self.parents, self.furniture = ["#page"], [0], [False]
+        self.named = [""]  # the class name or id that calls the element furniture
         self.open = [0]
         self.blocks: list[tuple[str, int, int]] = []  # text, characters in links, element
         self.parts: list[str] = []
@@ -105,22 +114,43 @@ class PageReader(HTMLParser):
             self.open.append(len(self.tags))
             self.tags.append(tag)
             self.parents.append(parent)
-            self.furniture.append(self.furniture[parent] or self._is_furniture(tag, attrs))
+            self.furniture.append(self.furniture[parent] or self._is_furniture(tag))
+            self.named.append("" if tag in ("html", "body", "article", "main") else self._furniture_name(attrs))
         elif tag == "a":
             self.in_link = True
 
-    def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in FURNITURE:
-            return True
+    def _is_furniture(self, tag: str) -> bool:
         if tag == "header":  # that of the page, not that of an article
             return not any(self.tags[i] in ("article", "main") for i in self.open)
-        if not self.by_name or tag in ("html", "body", "article", "main"):
-            return False
-        return any(
-            name in ("hidden",)
-            or name in ("class", "id", "role") and value and FURNITURE_NAMES.search(value)
-            for name, value in attrs
-        )
+        return tag in FURNITURE
+
+    def _furniture_name(self, attrs: list[tuple[str, str | None]]) -> str:
+        given = (word for name, value in attrs if name in ("class", "id", "role") and value for word in value.split())
+        found = [word for word in given if FURNITURE_NAME.fullmatch(word)]
+        return " ".join(found) or ("hidden" if any(name == "hidden" for name, _ in attrs) else "")
+
+    def drop_comments(self) -> None:
+        """Drops the blocks of readers' comments, unless there are no others."""
+        self.blocks = self._outside([bool(COMMENTS.search(name)) for name in self.named]) or self.blocks
+
+    def _outside(self, dropped: list[bool]) -> list[tuple[str, int, int]]:
+        """The blocks that lie in none of the dropped elements."""
+        for i in range(1, len(self.tags)):
+            dropped[i] |= dropped[self.parents[i]]
+        return [block for block in self.blocks if not dropped[block[2]]]
+
+    def drop_named(self) -> None:
+        """Drops the blocks in elements that are furniture by name, unless these hold an article or main
+        element or most of the paragraph text."""
+        holds, chars = [tag in ("article", "main") for tag in self.tags], [0] * len(self.tags)
+        for text, link_chars, element in self.blocks:
+            if self.tags[element] == "p":
+                chars[element] += len(text) - min(link_chars, len(text))
+        for i in range(len(self.tags) - 1, 0, -1):
+            holds[self.parents[i]] |= holds[i]
+            chars[self.parents[i]] += chars[i]
+        most = MOST_PAGE_TEXT * chars[0]
+        self.blocks = self._outside([bool(name) and not holds[i] and chars[i] <= most for i, name in enumerate(self.named)])
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -206,15 +236,16 @@ class PageReader(HTMLParser):
 def main_text(html: str) -> str:
     """The article of a page, its blocks joined by spaces; empty if the page has no text.
 
-    If class names rule out everything, they are disregarded."""
-    for by_name in (True, False):
-        reader = PageReader(by_name)
-        reader.feed(html)
-        reader.close()
-        reader._end_block()
-        if text := reader.article():
-            return text
-    return ""
+    If class names rule out most of what is found without them, they are disregarded."""
+    reader = PageReader()
+    reader.feed(html)
+    reader.close()
+    reader._end_block()
+    reader.drop_comments()
+    without_names = reader.article()
+    reader.drop_named()
+    text = reader.article()
+    return text if len(text) >= (1 - MOST_PAGE_TEXT) * len(without_names) else without_names
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

@@ -161,3 +161,17 @@ def test_long_articles_keep_what_stands_beside_their_body():
     for page in ("<article>{}</article>", "<main>{}</main>", "<div>{}<p><a href=/>Read more.</a></p></div>"):
         text = main_text.main_text(page.format(rest.format(body)))
         assert text.startswith("The title The lead. A paragraph") and text.endswith("should. Notes A short note.")
+
+
+def test_names_that_only_mention_furniture_keep_the_article():
+    body = "<p>A paragraph of the body, with commas, and enough words to count as text, as it should.</p>" * 5
+    aside = "<div class='widget sidebar-left'><p>Something else, to be read another time, perhaps.</p></div>"
+    for name in ("overflow-hidden", "no-sidebar", "content with-sidebar", "page sidebar"):
+        for wrapped in (body, f"<article>{body}</article>"):
+            text = main_text.main_text(f"<div class='{name}'>{wrapped}</div>{aside}<p>Copyright of the page.</p>")
+            assert text.count("A paragraph") == 5 and "Something else" not in text, name
+    halves = f"<div class=widget>{body}</div><div class=related>{body}</div><p>Copyright of the page.</p>"
+    assert "A paragraph" in main_text.main_text(halves)
+    # made-up comments, longer than the article
+    comments = f"<ol class=comment-list><li><article><p>{'I agree, as always, with all of it. ' * 99}</p></article></li></ol>"
+    assert "I agree" not in main_text.main_text(f"<div>{body}</div>{comments}")
