@@ -53,7 +53,7 @@ class Rule:
 
 
 RULES: tuple[Rule, ...] = (
-    Rule("too_short_or_long", "n_words", at_least=MIN_WORDS, at_most=100_000),
+    Rule("too_short", "n_words", at_least=MIN_WORDS),
     Rule("odd_word_length", "mean_word_chars", at_least=3, at_most=10),
     Rule("symbols", "symbols_per_word", at_most=0.1),
     Rule("few_stop_words", "stop_word_ratio", at_least=0.06),

@@ -175,3 +175,8 @@ def test_names_that_only_mention_furniture_keep_the_article():
     # made-up comments, longer than the article
     comments = f"<ol class=comment-list><li><article><p>{'I agree, as always, with all of it. ' * 99}</p></article></li></ol>"
     assert "I agree" not in main_text.main_text(f"<div>{body}</div>{comments}")
+
+
+def test_book_length_texts_are_kept(spark):
+    book = " ".join(f"the item{i}" for i in range(60_000))
+    assert quality.keep_good_documents(spark.createDataFrame([(1, book), (2, "too short")], "doc_id long, text string")).count() == 1
