@@ -6,10 +6,10 @@ suffixes would need many times the size of the corpus, so the work goes in two p
 * Of a difference cover of the positions only, the strings of SAMPLE_BYTES are compared. Whatever the
   positions of two equal passages are, both hold an equal sample at the same distance, within the
   first PERIOD bytes. A suffix without a shared sample nearby cannot share its passage.
-* The remaining suffixes are dealt into buckets by the name of their passage. Each bucket is sorted on
-  its own, and of equal ones the smallest document is the first holder.
+* The remaining passages are grouped by name, and the smallest document of a group is the first holder.
 
-A name is a 64-bit hash of the bytes, so long ties cost no more than short ones.
+No suffixes are sorted. A name is a 64-bit hash of the bytes, and strings with equal names count as equal
+without comparing their bytes.
 """
 
 from __future__ import annotations
