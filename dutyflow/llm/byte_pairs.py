@@ -32,7 +32,7 @@ CACHED_PIECES = 400_000
 CACHED_CHARS = 32
 
 
-def _byte_of_char() -> dict[str, int]:
+def byte_of_char() -> dict[str, int]:
     """How byte-level vocabularies write bytes: printable ones as themselves, others from U+0100 on."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in shown]
@@ -60,7 +60,7 @@ class Codec:
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             saved = json.load(file)
-        to_byte = _byte_of_char()
+        to_byte = byte_of_char()
         names = {name: id for name, id in saved["model"]["vocab"].items()}
         self.token_bytes = {id: bytes(to_byte[c] for c in name) for name, id in names.items()}
         self.merged: dict[tuple[int, int], tuple[int, int]] = {}
