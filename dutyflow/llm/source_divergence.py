@@ -25,8 +25,8 @@ NOT_A_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 UNIT = 1000  # cubed, the billionths that make a whole
-BATCH_BYTES = 16 << 20
-HELD_COUNTS = 500_000
+BATCH_BYTES = 4 << 20
+HELD_COUNTS = 200_000
 SHARD_COUNTS = 200_000
 BLOCK_CELLS = 1 << 20
 

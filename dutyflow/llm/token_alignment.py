@@ -33,7 +33,7 @@ from dutyflow.llm.columns import text_or_empty
 from dutyflow.operators.lineage import materialize
 from dutyflow.sources.tables import read_table
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 2 << 20
 LONG_SPACE = 50_000  # the faster encoder can't split longer runs of white space
 # The split of the byte-level vocabulary: contractions, letters, digits, other characters, white space.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,9 +42,12 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 class Vocabulary:
     """Encodes texts, and knows the bytes that each token id spells."""
 
-    def __init__(self, encode: Callable[[list[str]], list], spelled: list[bytes]) -> None:
+    def __init__(self, encode: Callable[[str], list[int]], spelled: list[bytes]) -> None:
         self.encode, self.spelled = encode, pa.array(spelled, pa.large_binary())
 
+    def lists(self, texts: list[str]) -> pa.ListArray:
+        return pa.array([np.array(self.encode(text), np.int32) for text in texts], pa.list_(pa.int32()))
+
 
 @lru_cache(maxsize=2)
 def byte_vocabulary(path: str) -> Vocabulary:
@@ -64,7 +67,7 @@ def byte_vocabulary(path: str) -> Vocabulary:
             return tokenizer.encode(f" {text}", add_special_tokens=False).ids
         return fast.encode_ordinary(f" {text}")
 
-    return Vocabulary(lambda texts: list(map(encode, texts)), sorted(ids, key=ids.get))
+    return Vocabulary(encode, sorted(ids, key=ids.get))
 
 
 @lru_cache(maxsize=2)
@@ -76,7 +79,7 @@ def piece_vocabulary(path: str) -> Vocabulary:
         piece = model.id_to_piece(id)
         return bytes.fromhex(piece[3:5]) if model.is_byte(id) else piece.replace("▁", " ").encode()
 
-    return Vocabulary(lambda texts: model.encode(texts, num_threads=1), [spelled(i) for i in range(model.get_piece_size())])
+    return Vocabulary(model.encode, [spelled(i) for i in range(model.get_piece_size())])
 
 
 def _spells(vocabulary: Vocabulary, ids: pa.ListArray, texts: list[bytes]) -> list[bool]:
@@ -98,7 +101,7 @@ def align(left: Vocabulary, right: Vocabulary, texts: list[str]) -> pa.Table:
     """Per text: ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``groups_sha256``, its distinct id pairs as
     ``pairs`` and how many ``times`` it links each. A text that its tokens don't spell has no tokens."""
     given = [f" {text}".encode() for text in texts]
-    a, b = (pa.array(side.encode(texts), pa.list_(pa.int64())) for side in (left, right))
+    a, b = (side.lists(texts) for side in (left, right))
     sound = [bool(text) and x and y for text, x, y in zip(texts, _spells(left, a, given), _spells(right, b, given))]
     a, b = (pc.if_else(pa.array(sound, pa.bool_()), side, pa.scalar([], side.type)) for side in (a, b))
 
@@ -124,7 +127,7 @@ def align(left: Vocabulary, right: Vocabulary, texts: list[str]) -> pa.Table:
     ]
     written = _joined(pc.binary_join_element_wise(*sides, "|"), n_groups, ";")
 
-    links = pa.table({"text": text_of, "pair": flat_a[at_a] << 32 | flat_b[at_b]})
+    links = pa.table({"text": text_of, "pair": flat_a[at_a].astype(np.int64) << 32 | flat_b[at_b]})
     held = links.group_by(["text", "pair"], use_threads=False).aggregate([([], "count_all")]).sort_by("text")
     offsets = np.searchsorted(held["text"].to_numpy(), np.arange(len(texts) + 1)).astype(np.int32)
     pairs, times = (pa.ListArray.from_arrays(offsets, held[name].combine_chunks()) for name in ("pair", "count_all"))
