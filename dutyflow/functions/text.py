@@ -95,6 +95,9 @@ def format_fixed(c: Column, digits: int = 4) -> Column:
 
 
 def cast_double(c: Column, strict: bool = True) -> Column:
-    """Numeric text as a double. Strict: malformed text fails the job (Spark's ANSI cast);
-    otherwise malformed text becomes NULL."""
-    return c.cast("double") if strict else c.try_cast("double")
+    """Decimal text as a double. Malformed text, such as ``0.0021.5``, fails the job when strict and is
+    NULL otherwise, whatever the session's ANSI setting."""
+    number = F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+    if not strict:
+        return number
+    return F.when(c.isNotNull() & number.isNull(), F.raise_error(F.concat(F.lit("not a number: "), c))).otherwise(number)

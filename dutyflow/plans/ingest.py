@@ -1,8 +1,7 @@
 """Jobs over the raw CSV drops (``entry_files``): scanning, cleaning, typing, loading, and the
 import report straight from the files.
 
-Parsing is the expensive part, so jobs that pass over the parsed rows more than once first
-write them once as parquet under the checkpoint folder (:func:`materialize`).
+Parsing is the expensive part. Jobs that need only the first records stop parsing once they have them.
 """
 
 from __future__ import annotations
@@ -10,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dutyflow.operators.lineage import materialize
-from dutyflow.operators.rows import first_n_by
 from dutyflow.operators.sets import union_all as stack
 from dutyflow.plans.imports import FIRST_N_LINES, report_sections
 from dutyflow.sources import entry_files as EF
+from dutyflow.sources.first_records import first_records
 from dutyflow.sources.tables import import_entries, read_table
 
 FILE_POSITION = ["file_id", "record_no"]
@@ -76,15 +74,9 @@ def file_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return EF.file_ingest_summary(entry_files(spark, tables_dir))
 
 
-def first_records(rows: DataFrame, n: int = FIRST_N_LINES) -> DataFrame:
-    """The first ``n`` loaded rows in file order (file_id, then record_no)."""
-    return first_n_by(rows, n, "file_id", "record_no")
-
-
 def scan_first_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 100,000 well-formed records of the raw files, in file order."""
-    rows = materialize(EF.ingest_entry_files(entry_files(spark, tables_dir)), "ingested-rows")
-    return first_records(rows)
+    return first_records(entry_files(spark, tables_dir), FIRST_N_LINES)
 
 
 def csv_import_report(spark: SparkSession, tables_dir: str) -> DataFrame:

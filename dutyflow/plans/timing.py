@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dutyflow.functions.text import cast_double as to_double
 from dutyflow.functions.text import extract_all, format_fixed, is_decimal_text, split_before, split_from
+from dutyflow.operators.medians import median, values_before
 from dutyflow.operators.ordering import top_k
 from dutyflow.operators.rows import align_by_position
 from dutyflow.sources.tables import read_table
@@ -39,14 +41,16 @@ def with_timing_lists(
     logs: DataFrame, log: str = "log", marker: str = PARALLEL_MARKER, pattern: str = TIMING_PATTERN
 ) -> DataFrame:
     """``logs`` plus has_marker, sequential_timings and parallel_timings (texts, unparsed):
-    every capture of ``pattern`` before and from the first ``marker``."""
+    every capture of ``pattern`` before and from the first ``marker``.
+
+    They come out of a generator, so the log is searched once however often they are used."""
     text = F.col(log)
-    return logs.select(
-        "*",
+    found = F.struct(
         (F.instr(text, marker) > 0).alias("has_marker"),
         extract_all(split_before(text, marker), pattern).alias("sequential_timings"),
         extract_all(split_from(text, marker), pattern).alias("parallel_timings"),
     )
+    return logs.select("*", F.inline(F.array(found)))
 
 
 def _all_decimal(timings: Column) -> Column:
@@ -180,6 +184,32 @@ def task_speedups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("run_id", "position", "task", speedup.alias("speedup"))
 
 
+def cast_double(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Every timing text of every log with the number it writes, also of runs without a valid timing
+    table. A malformed text has no number; in strict mode it ends the job."""
+    lists = with_timing_lists(run_logs(spark, tables_dir).where(F.col("log").isNotNull()))
+    parts = F.array(
+        *(F.struct(F.lit(part).alias("part"), F.col(f"{part}_timings").alias("texts")) for part in ("sequential", "parallel"))
+    )
+    texts = lists.select("run_id", F.inline(parts)).select("run_id", "part", F.posexplode("texts").alias("position", "timing_text"))
+    return texts.withColumn("seconds", to_double(F.col("timing_text"), strict))
+
+
+def run_slowdown_check(spark: SparkSession, tables_dir: str, runs: int = 10) -> DataFrame:
+    """Each valid run's parallel time against the median of the up to ``runs`` valid runs before it on the
+    same host, to spot machines that became slower."""
+    totals = timing_rows(run_logs(spark, tables_dir), keep=["host", "started_at"]).where(F.col("task") == TOTAL_TASK)
+    totals = totals.select("run_id", "host", "started_at", F.col("parallel_seconds").alias("parallel_total"))
+    compared = values_before(totals, "host", ["started_at", "run_id"], "parallel_total", runs, "earlier")
+    compared = compared.withColumn("earlier_median", median(F.col("earlier")))
+    return compared.select(
+        *totals.columns,
+        F.size("earlier").alias("earlier_runs"),
+        "earlier_median",
+        F.when(F.col("earlier_median") != 0, F.col("parallel_total") / F.col("earlier_median")).alias("slowdown"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 _LISTS = """
@@ -274,3 +304,25 @@ SELECT run_id, position, task,
        CASE WHEN parallel_seconds <> 0 THEN sequential_seconds / parallel_seconds END AS speedup
 FROM report
 """
+
+CAST_DOUBLE_SQL = "WITH" + _LISTS + """,
+texts AS (
+  SELECT run_id, 'sequential' AS part, s AS list FROM lists UNION ALL SELECT run_id, 'parallel', p FROM lists
+),
+placed AS (SELECT run_id, part, list, unnest(range(len(list))) AS position FROM texts)
+SELECT run_id, part, CAST(position AS INTEGER) AS position, list[position + 1] AS timing_text,
+       TRY_CAST(list[position + 1] AS DOUBLE) AS seconds
+FROM placed
+"""
+
+RUN_SLOWDOWN_CHECK_SQL = "WITH" + _LISTS_CTE + """,
+runs AS (
+  SELECT run_id, report.host, started_at, parallel_seconds AS parallel_total,
+         list(parallel_seconds) OVER (PARTITION BY report.host ORDER BY started_at, run_id
+                                      ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS earlier
+  FROM report JOIN run_logs USING (run_id) WHERE task = 'TOTAL'
+)
+SELECT run_id, host, started_at, parallel_total, CAST(coalesce(len(earlier), 0) AS INTEGER) AS earlier_runs,
+       list_median(earlier) AS earlier_median, parallel_total / nullif(list_median(earlier), 0) AS slowdown
+FROM runs
+"""

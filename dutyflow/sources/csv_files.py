@@ -17,6 +17,7 @@ from dutyflow.operators.joins import broadcast_if_small
 from dutyflow.operators.ordinal import dense_ordinal
 from dutyflow.operators.rows import first_n_by
 from dutyflow.sources import entry_files as EF
+from dutyflow.sources.first_records import first_records
 
 
 def read_csv_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
@@ -47,9 +48,10 @@ def read_import_csv(
     spark: SparkSession, path: str, first: int | None = None, encoding: str = "latin-1"
 ) -> DataFrame:
     """Typed declaration rows of the CSV files under ``path`` (missing tokens NULL, malformed
-    records left out), optionally only the ``first`` records in file order."""
-    rows = EF.ingest_entry_files(read_csv_files(spark, path), encoding)
-    return first_n_by(rows, first, "file_id", "record_no") if first is not None else rows
+    records left out), optionally only the ``first`` records in file order. Files after those records are
+    not parsed."""
+    files = read_csv_files(spark, path)
+    return first_records(files, first, encoding) if first is not None else EF.ingest_entry_files(files, encoding)
 
 
 def csv_scan(spark: SparkSession, path: str, encoding: str = "latin-1") -> DataFrame:

@@ -16,18 +16,19 @@ Result readers turn the output folder back into the table the batch job would gi
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from dutyflow.functions.values import count_values, nan_as_null, value_desc
-from dutyflow.plans.checkpoints import EVENT_COLUMNS, distinct_events
+from dutyflow.plans.checkpoints import EVENT_COLUMNS
 from dutyflow.plans.imports import DEFAULT_ORIGIN, PREVIEW_ROWS
 from dutyflow.plans.timing import classified_runs, timing_rows
-from dutyflow.operators.windows import step_durations
 from dutyflow.sources import entry_files as EF
 from dutyflow.sources.tables import ORIGIN, POSITION, VALUE
 
@@ -225,51 +226,49 @@ def timing_report_stream(
 # ---------------------------------------------------------------- checkpoint events
 
 
-# Stored checkpoint events are filed under this many run buckets, so a micro-batch reads only
-# the buckets of the runs it touches.
-RUN_BUCKETS = 256
+# What the state of a run keeps of each of its events.
+HELD_COLUMNS = {"checkpoint_id": "long", "mode": "string", "task": "string", "worker_rank": "int", "us": "long"}
 
 
-def _run_bucket() -> Column:
-    return F.pmod(F.xxhash64(F.col("run_id")), F.lit(RUN_BUCKETS)).cast("int")
+def correct_run(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Adds a run's new events to its state and gives the events whose duration that sets or changes: the
+    new ones and those right after them."""
+    held = pd.DataFrame(dict(zip(HELD_COLUMNS, state.get)) if state.exists else {c: [] for c in HELD_COLUMNS})
+    arrived = pd.concat(arrivals)[[*HELD_COLUMNS]].drop_duplicates("checkpoint_id")
+    arrived = arrived[~arrived["checkpoint_id"].isin(held["checkpoint_id"])]
+    if arrived.empty:
+        return
+    events = pd.concat([held.assign(new=False), arrived.assign(new=True)] if len(held) else [arrived.assign(new=True)])
+    events = events.sort_values(["us", "checkpoint_id"], ignore_index=True)
+    state.update(tuple(events[c].tolist() for c in HELD_COLUMNS))
+    changed = events["new"] | events["new"].shift(fill_value=False)
+    timed = events.assign(run_id=key[0], seconds=events["us"].diff() / 1e6)
+    yield timed[changed][["run_id", *HELD_COLUMNS, "seconds"]]
 
 
-def checkpoint_durations_stream(
-    events: DataFrame, events_output: str, durations_output: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
+def checkpoint_durations_stream(events: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Step durations from events arriving out of order.
 
-    Each micro-batch stores its events (``events_output``, filed by run bucket), then recomputes
-    the durations of only the runs it touched, from all stored events of those runs, and writes
-    them as that micro-batch's corrections (``durations_output``). A late event therefore changes
-    the duration of the event after it. Reading the stored events is pruned to the buckets of
-    the touched runs. :func:`read_corrected_durations` keeps, per event, the newest correction.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = f"{events_output.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
-        arrived = batch.select(*EVENT_COLUMNS, "logged_at", _run_bucket().alias("run_bucket"))
-        arrived.write.mode("overwrite").partitionBy("run_bucket").parquet(target)
-        touched = batch.select("run_id", _run_bucket().alias("run_bucket")).distinct()
-        buckets = [r[0] for r in touched.select("run_bucket").distinct().collect()]
-        # the schema is given, because a batch without events leaves no file to infer it from
-        schema = StructType([*arrived.schema, StructField(BATCH_COLUMN, LongType())])
-        stored = spark.read.schema(schema).parquet(events_output).where(
-            (F.col(BATCH_COLUMN) <= F.lit(batch_id)) & F.col("run_bucket").isin(buckets)
-        )
-        affected = stored.join(touched, ["run_bucket", "run_id"], "left_semi")
-        recomputed = step_durations(
-            distinct_events(affected).select(*EVENT_COLUMNS), "run_id", "ts", "checkpoint_id"
-        )
-        _write_batch(recomputed, durations_output, batch_id)
-
-    writer = events.writeStream.foreachBatch(write)
-    return _start(writer, checkpoint, available_now)
+    Spark's state store keeps the events of each run, so a micro-batch touches only the runs it has events
+    of and reads nothing back. It writes the durations that these events set or change; a late event
+    changes the one after it. :func:`read_corrected_durations` keeps the newest duration of each event.
+    The state never expires, because events may come at any time. A run's state is one row, which suits
+    runs of up to some hundred thousand events."""
+    since = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+    dated = events.where(F.col("ts").isNotNull()).select(*EVENT_COLUMNS, F.expr(f"timestampdiff(MICROSECOND, {since}, ts)").alias("us"))
+    columns = ", ".join(f"{name} {kind}" for name, kind in HELD_COLUMNS.items())
+    kept = ", ".join(f"{name} array<{kind}>" for name, kind in HELD_COLUMNS.items())
+    corrected = dated.groupBy("run_id").applyInPandasWithState(
+        correct_run, f"run_id long, {columns}, seconds double", kept, "update", GroupStateTimeout.NoTimeout
+    )
+    timed = corrected.withColumn("ts", F.expr(f"timestampadd(MICROSECOND, us, {since})"))
+    seconds = F.nanvl("seconds", F.lit(None))  # pandas has no other missing number
+    result = timed.select(*EVENT_COLUMNS, seconds.alias("seconds"))
+    return _start(result.writeStream.outputMode("update").foreachBatch(_snapshot_writer(output)), checkpoint, available_now)
 
 
 def read_corrected_durations(spark: SparkSession, durations_output: str) -> DataFrame:
-    """Per event, the duration from the newest micro-batch that recomputed its run."""
+    """Per event, the duration from the newest micro-batch that changed it."""
     written = spark.read.parquet(durations_output)
     newest = written.groupBy("checkpoint_id").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
     return written.join(newest, ["checkpoint_id", BATCH_COLUMN]).drop(BATCH_COLUMN)

@@ -96,3 +96,26 @@ def test_split_line_reader_matches_whole_file_reader(spark):
         spark.conf.set(key, before)
     whole = sorted(tuple(r) for r in read_import_csv(spark, root).collect())
     assert split == whole and len(whole) == 120
+
+
+def test_files_after_the_first_records_are_not_parsed(spark, mid_dir, monkeypatch):
+    from dutyflow.sources import entry_files as EF
+    from dutyflow.sources import first_records as FR
+    from dutyflow.sources.tables import read_table
+
+    files = read_table(spark, mid_dir, "entry_files")
+    order = sorted((r.file_id, r.record_no) for r in EF.ingest_entry_files(files).select("file_id", "record_no").collect())
+    ids = sorted(r.file_id for r in files.select("file_id").collect())
+    parsed = []
+
+    def ingest(part, encoding):
+        parsed.extend(r.file_id for r in part.select("file_id").collect())
+        return EF.ingest_entry_files(part, encoding)
+
+    monkeypatch.setattr(FR, "ingest_entry_files", ingest)
+    for n, most in ((len(order) // 4, len(ids) - 1), (len(order), len(ids)), (10 * len(order), len(ids)), (0, 1)):
+        parsed.clear()
+        got = FR.first_records(files, n, files=1)
+        assert sorted((r.file_id, r.record_no) for r in got.select("file_id", "record_no").collect()) == order[:n]
+        assert len(parsed) == len(set(parsed)) and len(parsed) <= most
+    assert FR.first_records(files.limit(0), 5).count() == 0

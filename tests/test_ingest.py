@@ -109,16 +109,14 @@ def test_generated_files(spark, folder, request):
     assert got == summary
 
 
-def test_first_n_and_report(spark, mid_dir, monkeypatch):
+def test_first_n_and_report(spark, mid_dir):
     files = _files(J.entry_files(spark, mid_dir))
     rows, _ = ingest_rows(files)
     rows.sort(key=lambda r: (r[0], r[1]))
     cut = 1000
-    materialized = J.materialize(J.EF.ingest_entry_files(J.entry_files(spark, mid_dir)), "test-rows")
-    got = [tuple(r) for r in J.first_records(materialized, cut).collect()]
+    got = [tuple(r) for r in J.first_records(J.entry_files(spark, mid_dir), cut).collect()]
     _rows_equal(got, rows[:cut])
-    all_rows = J.first_records(materialized, 10**9).count()
-    assert all_rows == len(rows)
+    assert J.first_records(J.entry_files(spark, mid_dir), 10**9).count() == len(rows)
 
 
 def test_union_all(spark, small_dir):

@@ -64,18 +64,18 @@ def test_restart_resumes(spark):
 
 def test_late_event_corrects_next_duration(spark):
     root = tempfile.mkdtemp(prefix="stream-events-")
-    src, stored, corrections, progress = f"{root}/in", f"{root}/events", f"{root}/durations", f"{root}/progress"
+    src, corrections, progress = f"{root}/in", f"{root}/durations", f"{root}/progress"
     schema = "checkpoint_id long, run_id long, mode string, task string, worker_rank int, ts timestamp_ntz, logged_at timestamp_ntz"
     t0 = dt.datetime(2019, 1, 1)
     s = dt.timedelta(seconds=1)
     first = [(1, 7, "parallel", "start", 0, t0, t0), (3, 7, "parallel", "sort", 0, t0 + 10 * s, t0 + 10 * s)]
     late = [(2, 7, "parallel", "load", 0, t0 + 4 * s, t0 + 99 * s), (2, 7, "parallel", "load", 0, t0 + 4 * s, t0 + 99 * s)]
     spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{src}/arrival=00000")
-    S.run_until_caught_up(S.checkpoint_durations_stream(S.file_stream(spark, src, schema, 1), stored, corrections, progress))
+    S.run_until_caught_up(S.checkpoint_durations_stream(S.file_stream(spark, src, schema, 1), corrections, progress))
     before = {r.checkpoint_id: r.seconds for r in S.read_corrected_durations(spark, corrections).collect()}
     assert before == {1: None, 3: 10.0}
     spark.createDataFrame(late, schema).coalesce(1).write.parquet(f"{src}/arrival=00001")
-    S.run_until_caught_up(S.checkpoint_durations_stream(S.file_stream(spark, src, schema, 1), stored, corrections, progress))
+    S.run_until_caught_up(S.checkpoint_durations_stream(S.file_stream(spark, src, schema, 1), corrections, progress))
     after = {r.checkpoint_id: r.seconds for r in S.read_corrected_durations(spark, corrections).collect()}
     assert after == {1: None, 2: 4.0, 3: 6.0}
 
@@ -126,11 +126,32 @@ def test_an_unreadable_snapshot_fails_the_batch(spark):
 
 
 def test_durations_start_with_an_empty_arrival(spark):
-    src, events, out, progress = (tempfile.mkdtemp() for _ in range(4))
+    src, out, progress = (tempfile.mkdtemp() for _ in range(3))
     schema = "checkpoint_id long, run_id long, mode string, task string, worker_rank int, ts timestamp_ntz, logged_at timestamp_ntz"
     at = dt.datetime(2019, 1, 1)
     rows = [(i, 1, "sequential", "load", 0, at + dt.timedelta(seconds=3 * i), at) for i in range(3)]
     for arrived in ([], rows):
         spark.createDataFrame(arrived, schema).coalesce(1).write.mode("append").parquet(src)
-        S.run_until_caught_up(S.checkpoint_durations_stream(S.file_stream(spark, src, schema, 1), events, out, progress))
+        S.run_until_caught_up(S.checkpoint_durations_stream(S.file_stream(spark, src, schema, 1), out, progress))
     assert S.read_corrected_durations(spark, out).count() == 3
+
+
+def test_durations_after_a_rerun_equal_the_batch_job(spark):
+    from dutyflow.plans.checkpoints import durations
+
+    src, out, progress = (tempfile.mkdtemp() for _ in range(3))
+    schema = "checkpoint_id long, run_id long, mode string, task string, worker_rank int, ts timestamp_ntz, logged_at timestamp_ntz"
+    at = dt.datetime(2019, 1, 1)
+
+    def event(i):
+        ts = None if i % 17 == 0 else at + dt.timedelta(microseconds=(i * 7919) % 300 * 250_001)
+        return i, i % 5, "parallel", "load", i % 3, ts, at
+
+    for arrived in ([0, 1, 2, 40, 41], [*range(3, 40), 1, 2], [*range(42, 90), 88, 5]):
+        spark.createDataFrame(map(event, arrived), schema).coalesce(1).write.mode("append").parquet(src)
+        S.run_until_caught_up(S.checkpoint_durations_stream(S.file_stream(spark, src, schema, 1), out, progress))
+    _forget_last_commit(progress)
+    S.run_until_caught_up(S.checkpoint_durations_stream(S.file_stream(spark, src, schema, 1), out, progress))
+    want = durations(spark.createDataFrame(map(event, range(90)), schema))
+    got = S.read_corrected_durations(spark, out).select(*want.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
