@@ -27,10 +27,12 @@ BLOCKS = frozenset(
 )
 BREAKS = frozenset("br hr".split())
 FURNITURE = frozenset(
-    "applet aside audio button canvas datalist dialog embed footer form head iframe input menu nav noscript object option "
+    "applet aside audio button canvas datalist dialog embed footer head iframe input menu nav noscript object option "
     "script select style svg template textarea title video".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# All else ends an open head, whose own end may be left out.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 # A new element of these kinds ends an open one of the same group, up to the element that holds them.
 ENDED_BY_NEXT = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -98,6 +100,8 @@ class PageReader(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in VOID:
             if tag in BREAKS:
                 self._end_block()
@@ -115,10 +119,15 @@ class PageReader(HTMLParser):
             self.tags.append(tag)
             self.parents.append(parent)
             self.furniture.append(self.furniture[parent] or self._is_furniture(tag))
-            self.named.append("" if tag in ("html", "body", "article", "main") else self._furniture_name(attrs))
+            name = "" if tag in ("html", "body", "article", "main") else self._furniture_name(attrs)
+            self.named.append(name or ("form" if tag == "form" else ""))  # a form can also hold the whole page
         elif tag == "a":
             self.in_link = True
 
+    def _end_head(self) -> None:
+        if self.tags[self.open[-1]] == "head":
+            self.open.pop()
+
     def _is_furniture(self, tag: str) -> bool:
         if tag == "header":  # that of the page, not that of an article
             return not any(self.tags[i] in ("article", "main") for i in self.open)
@@ -154,6 +163,8 @@ class PageReader(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag not in VOID:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -166,6 +177,8 @@ class PageReader(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         self.parts.append(data)
         if self.in_link:
             self.link_chars += len(data)
@@ -225,11 +238,15 @@ class PageReader(HTMLParser):
             beside = i and whole and self.parents[i] == self.parents[whole]
             sibling = beside and (passages[i] or held[i] and points[i] >= SIBLING_SHARE * points[best])
             kept[i] = i == whole or bool(sibling) or bool(i) and kept[self.parents[i]]
+        # a list of links is no text of its own, unless the author put it into the article
         lists = {"li", "td", "th", "dd", "dt", "div", "#page", "body"}
+        written = [False] * len(self.tags)
+        for i in range(len(self.tags)):
+            written[i] = self.tags[i] == "article" or written[self.parents[i]]
         return " ".join(
             text
             for text, link_chars, element in self.blocks
-            if kept[element] and not (self.tags[element] in lists and link_chars > MOST_LINK_TEXT * len(text))
+            if kept[element] and not (self.tags[element] in lists and not written[element] and link_chars > MOST_LINK_TEXT * len(text))
         )
 
 

@@ -21,7 +21,8 @@ SYMBOLS = r"[#*$%&|<>]+"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# Frequent function words of English, French, Spanish, German, Italian, Portuguese and Dutch.
+# Frequent function words of these languages. Texts in others aren't judged by them.
+STOP_WORD_LANGUAGES = ("en", "fr", "es", "de", "it", "pt", "nl")
 STOP_WORDS = (
     "the be to of and that have with a in is it for on as are was by this or "
     "de la le les et des en un une du que est pour qui dans sur pas au avec "
@@ -35,7 +36,7 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """Passes when the metric lies in [at_least, at_most]; an open end is None."""
+    """Passes when the metric lies in [at_least, at_most] or doesn't apply (NULL); an open end is None."""
 
     name: str
     metric: str
@@ -49,7 +50,7 @@ class Rule:
             limits.append(value >= self.at_least)
         if self.at_most is not None:
             limits.append(value <= self.at_most)
-        return reduce(lambda a, b: a & b, limits, F.lit(True))
+        return F.coalesce(reduce(lambda a, b: a & b, limits, F.lit(True)), F.lit(True))
 
 
 RULES: tuple[Rule, ...] = (
@@ -63,7 +64,8 @@ RULES: tuple[Rule, ...] = (
 
 
 def measure(texts: DataFrame) -> DataFrame:
-    """Adds the counts and ratios that rules refer to, for a non-null column ``text``.
+    """Adds the counts and ratios that rules refer to, for a non-null column ``text`` and its language
+    code ``lang``. The ratio of stop words is NULL where the language is unknown or has no list.
 
     Windows of three words are compared within their own document, by a hash that shares 64 bits
     with the window's position and is sorted so that equal ones are neighbours. The cost grows with
@@ -117,7 +119,7 @@ def measure(texts: DataFrame) -> DataFrame:
         {
             "mean_word_chars": per_word("word_chars"),
             "symbols_per_word": per_word("n_symbols"),
-            "stop_word_ratio": per_word("n_stop_words"),
+            "stop_word_ratio": F.when(F.col("lang").isin(*STOP_WORD_LANGUAGES), per_word("n_stop_words")),
             "repeated_word_ratio": per_word("n_repeat_words"),
             "repeated_line_ratio": F.coalesce(F.try_divide(F.col("n_dup_lines"), F.col("n_lines")), F.lit(0.0)),
         }
@@ -130,18 +132,21 @@ def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return measured.withColumn("broken_rules", broken).withColumn("kept", F.size("broken_rules") == 0)
 
 
-def keep_good_documents(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows of ``docs`` whose text passes every rule, with all their columns.
+def keep_good_documents(
+    docs: DataFrame, text: str = "text", lang: str = "lang", rules: tuple[Rule, ...] = RULES
+) -> DataFrame:
+    """The rows of ``docs`` whose text passes every rule, with all their columns. The languages count as
+    unknown if there is no column ``lang``.
 
     A null or empty text has no words and is rejected. Repeated rows are judged alike. Columns of
     ``docs`` may carry any name."""
-    return judge(measure(with_row(docs, text=text_or_empty(text))), rules).where("kept").select("row.*")
+    return judge(measure(with_row(docs, text=text_or_empty(text), lang=F.col(lang) if lang in docs.columns else F.lit(None))), rules).where("kept").select("row.*")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its counts, whether it fails the base limits (under 50 words, or more
     than half of its words in repeated three-word phrases), the rules it breaks, and the verdict."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", text_or_empty().alias("text"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", text_or_empty().alias("text"))
     judged = judge(measure(docs))
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")

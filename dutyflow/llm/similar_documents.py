@@ -125,7 +125,7 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
                 [batch.column(0), batch.column(1), pa.array(sets, pa.list_(pa.int64()))], ["id", "cluster", "items"]
             )
 
-    members = named.join(clusters.withColumnRenamed("component", "cluster"), "id").select("id", "cluster", "text")
+    members = named.join(clusters.withColumnRenamed("component", "cluster"), "id").select("id", "cluster", "text").dropDuplicates(["id"])
     sets = members.mapInArrow(gather, "id long, cluster long, items array<long>")
     links = reliable_checkpoint(exact_links(sets, SIMILARITY))
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("leads_to").alias("b")))
@@ -144,10 +144,11 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
 
 
 def keep_one_per_group(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that are the first of their group of similar documents, with all columns."""
-    kept = similar_groups(docs, id, text).where(F.col("group") == F.col(id)).select(F.col(id).alias("kept"))
+    """The rows of ``docs`` that are the first of their group of similar documents, with all columns. Rows
+    without an id stay."""
+    later = similar_groups(docs, id, text).where(F.col("group") != F.col(id)).select(F.col(id).alias("later"))
     rows = with_row(docs, id=F.col(id).cast("long"))
-    return rows.join(kept, F.col("id") == F.col("kept"), "left_semi").select("row.*")
+    return rows.join(later, F.col("id") == F.col("later"), "left_anti").select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

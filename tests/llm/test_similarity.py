@@ -106,3 +106,12 @@ def test_neighbours_are_found_where_few_rows_are_compared(spark, monkeypatch):
         scores[at] = -2
         hits += len(got[at] & set(np.argsort(-scores)[:20]))
     assert hits >= 0.95 * 20 * len(got) and len(got) == 200
+
+
+def test_rows_without_an_id_stay_and_repeated_rows_count_once(spark):
+    words = [f"word{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (1, " ".join(words)), (2, " ".join(words[1:])), (None, " ".join(words)), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    links = {r.doc_id: r.n_links for r in similar_documents.similar_groups(docs).collect()}
+    assert links[1] == links[2] == 1
+    assert sorted(r.doc_id or 0 for r in similar_documents.keep_one_per_group(docs).collect()) == [0, 0, 1, 1]

@@ -70,7 +70,7 @@ def test_byte_pairs_match_the_tokenizers_library(docs, texts):
 
 
 def test_quality_counts(docs, texts):
-    for row in quality.judge(quality.measure(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))).collect():
+    for row in quality.judge(quality.measure(docs.select("doc_id", F.lit("en").alias("lang"), F.coalesce("text", F.lit("")).alias("text")))).collect():
         text = texts[row.doc_id]
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
         lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
@@ -180,3 +180,34 @@ def test_names_that_only_mention_furniture_keep_the_article():
 def test_book_length_texts_are_kept(spark):
     book = " ".join(f"the item{i}" for i in range(60_000))
     assert quality.keep_good_documents(spark.createDataFrame([(1, book), (2, "too short")], "doc_id long, text string")).count() == 1
+
+
+def test_pages_that_break_the_usual_order_keep_their_article():
+    body = "<p>A paragraph of the body, with commas, and enough words to count as text, as it should.</p>" * 5
+    links = "<ul><li><a href=/1>The first source</a></li><li><a href=/2>The second source</a></li></ul>"
+    text = " ".join(["A paragraph of the body, with commas, and enough words to count as text, as it should."] * 5)
+    head = "<!doctype html><html><head><title>A title</title><meta charset=utf-8>"
+    for page in (
+        f"{head}<body>{body}", f"{head}{body}", f"{head}</head><body><form action=/ id=aspnetForm>{body}</form>",
+        f"{head}</head><body><svg/><article>{body}</article>", f"{head}</head><article><iframe src=x />{body}</article>",
+    ):
+        assert main_text.main_text(page) == text, page
+    assert main_text.main_text(f"<article>{body}{links}</article>") == f"{text} The first source The second source"
+    assert main_text.main_text(f"<div>{body}{links}</div>") == text
+    assert "Your name" not in main_text.main_text(f"<article>{body}</article><form><label>Your name</label><input></form>")
+
+
+def test_quality_verdicts(spark):
+    """Made-up texts that each break one rule, or none."""
+    prose = " ".join(f"the item{i} of things{i}" for i in range(40))
+    russian = " ".join(f"слово{i} и дело{i}" for i in range(40))
+    given = {
+        "clean": (prose, "en", []), "russian": (russian, "ru", []), "unknown language": (russian, None, []),
+        "no function words": (" ".join(f"item{i}" for i in range(80)), "en", ["few_stop_words"]),
+        "short": ("the ending of everything", "en", ["too_short"]), "symbols": (prose.replace("things", "<#>"), "en", ["symbols"]),
+        "lines": ("\n".join([prose] + ["the end"] * 9), "en", ["repeated_lines"]),
+        "phrases": ("the things of another list " * 30 + prose[:99], "en", ["repeated_phrases"]),
+    }
+    rows = spark.createDataFrame([(name, text, lang) for name, (text, lang, _) in given.items()], "name string, text string, lang string")
+    assert {r.name: r.broken_rules for r in quality.judge(quality.measure(rows)).collect()} == {n: broken for n, (_, _, broken) in given.items()}
+    assert {r.name for r in quality.keep_good_documents(rows).collect()} == {"clean", "russian", "unknown language"}
