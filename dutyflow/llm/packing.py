@@ -12,6 +12,7 @@ open at its end is joined up by cutting pieces.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -22,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
+from dutyflow.llm.byte_pairs import byte_of_char
 from dutyflow.llm.columns import text_or_empty
 from dutyflow.sources.tables import read_table
 
@@ -31,26 +33,46 @@ MAX_OPEN = 1024
 CACHED_WORDS = 600_000
 CACHED_BYTES = 32
 ID_BYTES = 4
+# Words of ASCII and Latin-1 letters. Apostrophes may begin a part, and <| begins special tokens.
+PLAIN_WORD = re.compile(r"(?!.*<\|)[!-&(-~À-ÖØ-öø-ÿ]+")
+PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+PROBE = "Ab42,--x|Thé.OÙ(7)ß"
 COLUMNS = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 class WordIds(dict):
     """The ids of words as little-endian 32-bit numbers. The tokenizer must drop white space, so that
-    the ids of a text are those of its words."""
+    the ids of a text are those of its words.
+
+    If it lower-cases words and splits them into letters, digits and other characters, as PROBE shows,
+    plain words are put together from these parts, most of which are known from other words."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model, self.parts = tokenizer, tokenizer.model, {}
+        written = {byte: char for char, byte in byte_of_char().items()}
+        self.letters = {code: "".join(written[byte] for byte in chr(code).encode()) for code in range(0xC0, 0x100)}
+        self.has_parts = self._from_parts(PROBE) == self._whole(PROBE)
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _from_parts(self, word: str) -> bytes:
+        found = PARTS.findall(word.lower())
+        for part in found:
+            if part not in self.parts:
+                tokens = self.model.tokenize(part.translate(self.letters))
+                self.parts[part] = np.array([token.id for token in tokens], "<u4").tobytes()
+        return b"".join([self.parts[part] for part in found])
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def learn(self, words: set[bytes]) -> None:
-        new = [word for word in words if len(word) <= CACHED_BYTES and word not in self]
-        if len(self) + len(new) > CACHED_WORDS:
+        text = word.decode()
+        if len(word) > CACHED_BYTES:
+            return self._whole(text)
+        if len(self) >= CACHED_WORDS:
             self.clear()
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self[word] = np.array(encoded.ids, "<u4").tobytes()
+            self.parts.clear()
+        ids = self[word] = self._from_parts(text) if self.has_parts and PLAIN_WORD.fullmatch(text) else self._whole(text)
+        return ids
 
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
@@ -182,11 +204,8 @@ def pack_documents(
         for batch in batches:
             id_type = batch.schema.field(0).type
             ids, texts = batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())
-            for at in range(0, len(ids), 256):
-                part = texts[at : at + 256].to_pylist()
-                words.learn({word for value in part for word in value.split()})
-                for doc, value in zip(ids[at : at + 256], part):
-                    packer.add(doc, words.encode(value) + end)
+            for doc, value in zip(ids, texts):
+                packer.add(doc, words.encode(value.as_py()) + end)
             yield placed()
         if id_type is not None:
             packer.settle()
