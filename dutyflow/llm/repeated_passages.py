@@ -8,8 +8,8 @@ suffixes would need many times the size of the corpus, so the work goes in two p
   first PERIOD bytes. A suffix without a shared sample nearby cannot share its passage.
 * The remaining passages are grouped by name, and the smallest document of a group is the first holder.
 
-No suffixes are sorted. A name is a 64-bit hash of the bytes, and strings with equal names count as equal
-without comparing their bytes.
+No suffixes are sorted. The name of a passage is a 128-bit hash of its bytes, so different passages never
+share one in practice: among 10**14 of them the odds are below one in 10**10.
 """
 
 from __future__ import annotations
@@ -30,10 +30,17 @@ PASSAGE = 50
 # Every distance modulo 21 is a difference of two of these.
 PERIOD, COVER = 21, (0, 1, 6, 8, 18)
 SAMPLE_BYTES = PASSAGE - PERIOD + 1
-FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+SEEDS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def names(data: bytes, length: int) -> np.ndarray:
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """A bijection in which each bit of a number bears on all bits of the result."""
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)
+
+
+def names(data: bytes, length: int, seed: np.uint64 = SEEDS[0]) -> np.ndarray:
     """A 64-bit name for each string of ``length`` bytes (8 or more) in the data, by its start."""
     count = len(data) - length + 1
     if count <= 0:
@@ -41,11 +48,10 @@ def names(data: bytes, length: int) -> np.ndarray:
     held = np.frombuffer(data, np.uint8).astype(np.uint64)
     for width in (1, 2, 4):
         held = held[:-width] | held[width:] << np.uint64(8 * width)
-    width = 8
+    held, width = _mixed(held ^ seed), 8
     while width < length:
         step = min(width, length - width)  # the two halves may overlap
-        held = held[:-step] * FACTORS[0] + (held[step:] ^ held[step:] >> np.uint64(29)) * FACTORS[1]
-        held ^= held >> np.uint64(32)
+        held = _mixed(held[:-step] * seed + held[step:])
         width += step
     return held[:count].view(np.int64)
 
@@ -73,23 +79,30 @@ def covered(data: bytes, repeated: np.ndarray) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-def _per_document(docs: DataFrame, find: Callable[..., np.ndarray]) -> DataFrame:
-    """(name, id): the distinct names that ``find`` gives for each document and its further columns."""
+def _per_document(docs: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """(name, more, id): the distinct names that ``find`` gives for each document and its further columns,
+    with the rest of their bits."""
 
     def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, ids, held = [], [], 0
-            for id, data, *more in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
-                found.append(np.unique(find(data.as_py(), *(x.values.to_numpy() for x in more))))
-                ids.append(np.full(len(found[-1]), id))
-                held += len(found[-1])
+            for id, data, *lists in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
+                given, more = find(data.as_py(), *(x.values.to_numpy() for x in lists))
+                distinct, at = np.unique(given, return_index=True)
+                found.append((distinct, more[at]))
+                ids.append(np.full(len(distinct), id))
+                held += len(distinct)
                 if held > 500_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.concatenate(ids))], ["name", "id"])
+                    yield rows(found, ids)
                     found, ids, held = [], [], 0
             if held:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(np.concatenate(ids))], ["name", "id"])
+                yield rows(found, ids)
 
-    return docs.mapInArrow(name, "name long, id long")
+    def rows(found: list[tuple[np.ndarray, np.ndarray]], ids: list[np.ndarray]) -> pa.RecordBatch:
+        columns = [*(np.concatenate(part) for part in zip(*found)), np.concatenate(ids)]
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["name", "more", "id"])
+
+    return docs.mapInArrow(name, "name long, more long, id long")
 
 
 def _later_holders(held: DataFrame, first_too: bool) -> DataFrame:
@@ -99,7 +112,7 @@ def _later_holders(held: DataFrame, first_too: bool) -> DataFrame:
     join where one name is held by very many documents. Only what is needed of a name is shuffled, as
     most names have one holder."""
     counted = [F.count("*").alias("n")] + ([] if first_too else [F.min("id").alias("first")])
-    later = held.join(held.groupBy("name").agg(*counted).where("n > 1"), "name")
+    later = held.join(held.groupBy("name", "more").agg(*counted).where("n > 1"), ["name", "more"])
     if not first_too:
         later = later.where("id > first")
     return later.groupBy("id").agg(F.collect_list("name").alias("names"))
@@ -115,11 +128,18 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text") -
     long_enough = given.where(F.col("id").isNotNull() & (F.length("data") >= PASSAGE))
     first = long_enough.groupBy(F.unhex(F.sha2("data", 256)).alias("same")).agg(F.min("id").alias("id"))
     texts = long_enough.join(first.select("id").distinct(), "id", "left_semi")
-    samples = _per_document(texts, lambda data: (found := names(data, SAMPLE_BYTES))[in_cover(len(found))])
-    shared = _later_holders(samples, first_too=True)
-    passages = _per_document(
-        texts.join(shared, "id"), lambda data, shared: names(data, PASSAGE)[near_shared_sample(data, shared)]
-    )
+
+    def cover_samples(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        found = names(data, SAMPLE_BYTES)
+        found = found[in_cover(len(found))]
+        return found, np.zeros_like(found)  # samples only lead to passages, so 64 bits do
+
+    def likely_passages(data: bytes, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        near = near_shared_sample(data, shared)
+        return names(data, PASSAGE)[near], names(data, PASSAGE, SEEDS[1])[near]
+
+    shared = _later_holders(_per_document(texts, cover_samples), first_too=True)
+    passages = _per_document(texts.join(shared, "id"), likely_passages)
     return _later_holders(reliable_checkpoint(passages), first_too=False)
 
 

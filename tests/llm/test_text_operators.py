@@ -50,6 +50,13 @@ def test_passages_of_earlier_documents_are_removed(docs, texts):
     assert got == want
 
 
+def test_passages_that_differ_in_a_few_bytes_stay(spark):
+    rest = " was shipped to the port on 12xxxx"
+    rows = [(1, f"item-noaaaaaaaa0{rest}"), (2, f"item-nocsaa1caaz{rest}"), (3, f"item-noaaaaaaaa0{rest}")]
+    got = repeated_passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {1: 0, 2: 0, 3: 50}
+
+
 def test_passages_with_repeated_and_missing_ids(spark):
     rows = spark.createDataFrame([(1, P, 1), (1, P, 2), (None, P, 3), (2, P + "!", 4)], "doc_id long, text string, id int")
     got = repeated_passages.drop_repeated_passages(rows).collect()
