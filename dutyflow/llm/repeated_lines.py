@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from dutyflow.llm.clusters import connected_components, exact_links
 from dutyflow.llm.columns import text_or_empty, with_row
-from dutyflow.operators.lineage import reliable_checkpoint
 from dutyflow.sources.tables import read_table
 
 CHARS = 5

@@ -15,7 +15,6 @@ share one in practice: among 10**14 of them the odds are below one in 10**10.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
