@@ -16,13 +16,20 @@ from pyspark.sql import functions as F
 
 from dutyflow.llm.clusters import connected_components, exact_links
 from dutyflow.llm.columns import text_or_empty, with_row
+from dutyflow.operators.joins import broadcast_if_small
+from dutyflow.operators.lineage import materialize, reliable_checkpoint
 from dutyflow.sources.tables import read_table
 
 CHARS = 5
 SIMILARITY = 0.8
-BANDS, BAND_ROWS = 20, 8  # lines of similarity 0.8 share a band with probability 0.97, of 0.9 always
-MOST_DIFFERENT_BITS = 28  # of 128 that keep one bit of a MinHash value each: under 1 in 10,000 at 0.8
+PLACE_BITS = 7
+VALUES = 1 << PLACE_BITS  # of a signature
+BANDS, BAND_ROWS = 16, 7  # lines of similarity 0.8 share a band with probability 0.98, of 0.9 always
+MOST_DIFFERENT_BITS = 24  # of 128 that keep one bit of a MinHash value each: under 1 in 10,000 at 0.8
 MIX = np.uint32(0x9E3779B1)
+PASSES = 16
+HASH_BITS = np.uint32((1 << 32 - PLACE_BITS) - 1)  # the others of a value tell its pass
+EMPTY = np.uint32(2**32 - 1)
 
 
 def char_grams(line: str) -> np.ndarray:
@@ -42,21 +49,74 @@ def char_shingles(line: str) -> np.ndarray:
 
 
 class Signatures:
+    """MinHash signatures that read most shingles only once.
+
+    In each pass one hash deals the shingles of a line into the VALUES places of its signature, and the
+    least hash stays in each. Lines with empty places take another pass, whose values lose against all
+    earlier ones. After the last pass each empty place gets the least hash of all shingles. Two lines
+    agree in a place with a probability equal to their similarity."""
+
     def __init__(self) -> None:
         odd = np.random.default_rng(11)
-        self.factors = (odd.integers(0, 2**31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
-        self.salts = odd.integers(0, 2**63, (BANDS, BAND_ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
+        self.factors = odd.integers(0, 2**31, PASSES + VALUES, np.uint32) * np.uint32(2) + np.uint32(1)
+        self.bands = odd.integers(0, 2**63, (BANDS, BAND_ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def least(self, lines: list[str]) -> np.ndarray:
+        grams, owner = _grams_of_all(lines)
+        least = np.full(len(lines) * VALUES, EMPTY)
+        for at, factor in enumerate(self.factors[:PASSES]):
+            hashes = _mixed(grams, factor)
+            place = (owner << PLACE_BITS) + (hashes >> np.uint32(32 - PLACE_BITS))
+            np.minimum.at(least, place, (hashes & HASH_BITS) | np.uint32(at << 32 - PLACE_BITS))
+            unfilled = (least.reshape(-1, VALUES) == EMPTY).any(1)[owner]
+            grams, owner = grams[unfilled], owner[unfilled]
+            if not len(grams):
+                break
+        least = least.reshape(-1, VALUES)
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        for line, own in zip(owner[starts], np.split(grams, starts[1:])):
+            places = np.flatnonzero(least[line] == EMPTY)
+            hashes = _mixed(own[:, None], self.factors[PASSES + places]) & HASH_BITS
+            least[line, places] = hashes.min(0) | np.uint32(PASSES << 32 - PLACE_BITS)
+        return least
 
     def of(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The band keys of each line, and 128 bits that agree between lines the more similar they are."""
-        least = np.full((len(lines), BANDS * BAND_ROWS), np.iinfo(np.uint32).max)
-        for own, line in zip(least, lines):
-            grams = char_grams(line)
-            for at in range(0, len(grams), 2048):
-                np.minimum(own, (grams[at : at + 2048] * self.factors).min(1), out=own)
-        bands = (least.reshape(-1, BANDS, BAND_ROWS).astype(np.uint64) * self.salts).sum(2, dtype=np.uint64)
-        mixed = least[:, :128] * MIX
-        return bands.view(np.int64), np.packbits((mixed >> np.uint32(31)).astype(np.uint8), axis=1).view(np.int64)
+        least = self.least(lines)
+        rows = least[:, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS)
+        bands = (rows.astype(np.uint64) * self.bands).sum(2, dtype=np.uint64)
+        bits = (_mixed(least, MIX) & np.uint32(1)).astype(np.uint8)
+        return bands.view(np.int64), np.packbits(bits, axis=1).view(np.int64)
+
+
+def _mixed(x: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    x = (x ^ factor >> np.uint32(7)) * factor
+    x = (x ^ x >> np.uint32(15)) * np.uint32(0x2C1B3C6D)
+    return x ^ x >> np.uint32(13)
+
+
+def _grams_of_all(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the five-character strings of all lines, with the place of their line in the list."""
+    lines = [line.ljust(CHARS, "\0") for line in lines]
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    grams = char_grams("".join(lines))
+    whole = np.full(sizes.sum(), True)
+    for over in range(1, CHARS):  # strings that run into the next line
+        whole[np.cumsum(sizes) - over] = False
+    return grams[whole[: len(grams)]], np.repeat(np.arange(len(lines)), sizes - CHARS + 1)
+
+
+def _chunks(lines: dict[int, str], chars: int = 500_000) -> Iterator[dict[int, str]]:
+    """The lines in parts of about so many characters, or of one longer line."""
+    part, held = {}, 0
+    for id, line in lines.items():
+        if part and held + len(line) > chars:
+            yield part
+            part, held = {}, 0
+        part[id] = line
+        held += len(line)
+    if part:
+        yield part
 
 
 def _trimmed(line: Column) -> Column:
@@ -77,17 +137,15 @@ def _candidates(lines: DataFrame) -> DataFrame:
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures, done = Signatures(), set()
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.slice(at, 1024)
-                new = {id: line for id, line in zip(part.column(0).to_pylist(), part.column(1)) if id not in done}
-                done.update(new)
-                if len(done) > 500_000:  # only spares work, so it may start afresh
-                    done.clear()
-                if new:
-                    keys, bits = signatures.of([line.as_py() for line in new.values()])
-                    ids, bits = np.repeat(list(new), BANDS), np.repeat(bits, BANDS, 0)
-                    columns = keys.ravel(), ids, bits[:, 0].copy(), bits[:, 1].copy()
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["band", "id", "bits_1", "bits_2"])
+            new = {id: line for id, line in zip(*(column.to_pylist() for column in batch.columns)) if id not in done}
+            done.update(new)
+            if len(done) > 500_000:  # only spares work, so it may start afresh
+                done.clear()
+            for part in _chunks(new):
+                keys, bits = signatures.of(list(part.values()))
+                ids, bits = np.repeat(list(part), BANDS), np.repeat(bits, BANDS, 0)
+                columns = keys.ravel(), ids, bits[:, 0].copy(), bits[:, 1].copy()
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["band", "id", "bits_1", "bits_2"])
 
     signed = lines.select("line_id", "line").mapInArrow(sign, "band long, id long, bits_1 long, bits_2 long")
     first = F.min(F.struct("id", "bits_1", "bits_2")).over(Window.partitionBy("band")).alias("first")
@@ -109,7 +167,7 @@ def _line_groups(lines: DataFrame) -> DataFrame:
             )
 
     clusters = connected_components(_candidates(lines)).select(F.col("id").alias("line_id"), F.col("component").alias("cluster"))
-    members = lines.select("line_id", "line").join(clusters, "line_id").groupBy("line_id", "cluster").agg(F.first("line"))
+    members = lines.select("line_id", "line").join(broadcast_if_small(clusters), "line_id").groupBy("line_id", "cluster").agg(F.first("line"))
     links = exact_links(members.mapInArrow(gather, "id long, cluster long, items array<long>"), SIMILARITY)
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("leads_to").alias("b")))
     return groups.select(F.col("id").alias("line_id"), F.col("component").alias("group"))
@@ -121,10 +179,12 @@ def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
 
     White space around a line doesn't count, and blank lines never repeat. Ids must be unique."""
     lines = _lines(docs.select(F.col(id).alias("id"), text_or_empty(text).alias("text")))
-    placed = lines.select("id", "line_no", "line_id").join(_line_groups(lines), "line_id", "left")
-    placed = placed.select("id", "line_no", F.coalesce("group", "line_id").alias("group"))
+    placed = lines.select("id", "line_no", "line_id").join(broadcast_if_small(_line_groups(lines)), "line_id", "left")
+    placed = materialize(placed.select("id", "line_no", F.coalesce("group", "line_id").alias("group")), "lines")
     first = placed.groupBy("group").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("n"))
-    again = placed.join(first.where("n > 1"), "group").where(F.struct("id", "line_no") != F.col("first"))
+    # written first, so that adaptive execution can split the join where one line is very common
+    repeating = reliable_checkpoint(first.where("n > 1").drop("n"))
+    again = placed.join(broadcast_if_small(repeating), "group").where(F.struct("id", "line_no") != F.col("first"))
     return again.groupBy("id").agg(F.sort_array(F.collect_list("line_no")).alias("repeated")).withColumnRenamed("id", id)
 
 

@@ -76,6 +76,19 @@ def test_repeated_lines(spark, small_dir):
     assert (left[-9], left[-8], left[-7], left[-6], left[-5]) == (None, "", f"{line}\n\nnew", "a\n\n", "")
 
 
+def test_signatures_agree_as_often_as_lines_are_similar():
+    letters = np.random.default_rng(3).integers(97, 123, (400, 300)).astype(np.uint8)
+    for length in (12, 60, 300):
+        lines = [bytes(row[:length]).decode() for row in letters]
+        changed = [line[: length // 2] + "?" + line[length // 2 + 1 :] for line in lines]
+        sets = [[set(repeated_lines.char_shingles(x)) for x in side] for side in (lines, changed)]
+        similarity = np.mean([len(a & b) / len(a | b) for a, b in zip(*sets)])
+        a, b = (repeated_lines.Signatures().least(side) for side in (lines, changed))
+        assert (a == b).mean() == pytest.approx(similarity, abs=0.02)
+    short = repeated_lines.Signatures().least(["a", "b" * 70_000, "ab", "a"])
+    assert (short[0] == short[3]).all() and not (short[0] == short[2]).all()
+
+
 def test_nearest_neighbours(spark, mid_dir):
     given = read_table(spark, mid_dir, "embeddings")
     odd = spark.createDataFrame([(-20, None), (-40, [0.0] * 3), (-60, [float("nan")] * 3), (-80, [])], "vec_id long, embedding array<float>")
