@@ -309,8 +309,14 @@ SPARK_TYPES = {"bigint": "long", "double": "double", "boolean": "boolean", "stri
 def apply_inferred_types(text_rows: DataFrame, types: DataFrame) -> DataFrame:
     """``text_rows`` (missing tokens already NULL) with each column cast to its type from
     :func:`infer_types`. The type table has one row per column, so it is read on the driver to
-    build the projection; the cast itself runs on the executors."""
+    build the projection; the cast itself runs on the executors.
+
+    A column of whole numbers stays text if one of them is too large for bigint, so that none is lost."""
     chosen = {r["column_name"]: r["inferred_type"] for r in types.collect()}
+    whole = [c for c in text_rows.columns if chosen.get(c) == "bigint"]
+    if whole:
+        too_large = text_rows.agg(*[F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("long").isNull()).alias(c) for c in whole])
+        chosen |= {c: "string" for c, n in too_large.first().asDict().items() if n}
     return text_rows.select(
         *[
             F.col(c).try_cast(SPARK_TYPES[chosen[c]]).alias(c) if c in chosen else F.col(c)

@@ -232,6 +232,13 @@ def test_a_number_with_a_line_break_is_text(spark):
     assert {r.column_name: r.inferred_type for r in EF.infer_types(rows, ["a", "b"]).collect()} == {"a": "string", "b": "bigint"}
 
 
+def test_numbers_too_large_for_bigint_are_kept(spark):
+    rows = spark.createDataFrame([("9223372036854775807", "9223372036854775808"), (None, "-1")], "a string, b string")
+    typed = EF.apply_inferred_types(rows, EF.infer_types(rows, ["a", "b"]))
+    assert dict(typed.dtypes) == {"a": "bigint", "b": "string"}
+    assert {tuple(r) for r in typed.collect()} == {(2**63 - 1, "9223372036854775808"), (None, "-1")}
+
+
 def test_rows_do_not_carry_their_file(spark):
     plan = EF.ingest_entry_files(_bodies(spark, EF.HEADER_TEXT))._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate posexplode" in plan
