@@ -57,6 +57,13 @@ def test_passages_that_differ_in_a_few_bytes_stay(spark):
     assert {r.doc_id: r.n_removed for r in got} == {1: 0, 2: 0, 3: 50}
 
 
+def test_passages_do_not_depend_on_groups_and_common_samples(docs):
+    usual = repeated_passages.drop_repeated_passages(docs)
+    split = repeated_passages.drop_repeated_passages(docs, group_bytes=200_000, common=3)
+    assert usual.where("n_removed > 0").count() > 0
+    assert usual.exceptAll(split).count() == split.exceptAll(usual).count() == 0
+
+
 def test_passages_with_repeated_and_missing_ids(spark):
     rows = spark.createDataFrame([(1, P, 1), (1, P, 2), (None, P, 3), (2, P + "!", 4)], "doc_id long, text string, id int")
     got = repeated_passages.drop_repeated_passages(rows).collect()
