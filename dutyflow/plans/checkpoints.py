@@ -100,6 +100,36 @@ def checkpoint_log_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def merge_overhead(events: DataFrame) -> DataFrame:
+    """Per run and parallel task: the number of workers, when the last one finished, the seconds between
+    the first and the last to finish, and the seconds that the coordinator (rank 0) finished after them.
+
+    A rank finishes with its latest event, so repeated events change nothing. Tasks without an event of
+    the coordinator or of any worker are left out."""
+    parallel = events.where((F.col("mode") == "parallel") & F.col("task").isin(*STEP_TASKS) & F.col("ts").isNotNull())
+    finished = parallel.groupBy("run_id", "task", "worker_rank").agg(F.max("ts").alias("ts"))
+    worker_ts = F.when(F.col("worker_rank") > 0, F.col("ts"))
+    ends = finished.groupBy("run_id", "task").agg(
+        F.count(worker_ts).cast("int").alias("workers"),
+        F.min(worker_ts).alias("first_worker_ts"),
+        F.max(worker_ts).alias("last_worker_ts"),
+        F.max(F.when(F.col("worker_rank") == 0, F.col("ts"))).alias("coordinator_ts"),
+    )
+    return ends.dropna().select(
+        "run_id",
+        "task",
+        "workers",
+        "last_worker_ts",
+        seconds_between("first_worker_ts", "last_worker_ts").alias("worker_spread_seconds"),
+        seconds_between("last_worker_ts", "coordinator_ts").alias("merge_seconds"),
+    )
+
+
+def parallel_merge_overhead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long the coordinator still needed after its last worker had finished a step."""
+    return merge_overhead(run_checkpoints(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 _DISTINCT = """
@@ -150,3 +180,14 @@ SELECT lg.run_id, lg.mode, lg.task, ev.checkpoint_id, lg.log_seconds, ev.event_s
        coalesce(abs(ev.event_seconds - lg.log_seconds) <= 0.0001, false) AS agrees
 FROM lg JOIN ev USING (run_id, mode, task)
 """
+
+PARALLEL_MERGE_OVERHEAD_SQL = """
+WITH finished AS (
+  SELECT run_id, task, worker_rank, max(ts) AS ts FROM run_checkpoints
+  WHERE mode = 'parallel' AND task IN ('filter', 'aggregate', 'sort') AND ts IS NOT NULL GROUP BY ALL
+)
+SELECT run_id, task, CAST(count(*) AS INTEGER) AS workers, max(w.ts) AS last_worker_ts,
+       (epoch_us(max(w.ts)) - epoch_us(min(w.ts))) / 1e6 AS worker_spread_seconds,
+       (epoch_us(any_value(c.ts)) - epoch_us(max(w.ts))) / 1e6 AS merge_seconds
+FROM finished w JOIN finished c USING (run_id, task) WHERE w.worker_rank > 0 AND c.worker_rank = 0 GROUP BY ALL
+"""

@@ -14,6 +14,7 @@ CASES = [
     (C.checkpoint_task_stats, C.CHECKPOINT_TASK_STATS_SQL, ["mode", "task"]),
     (C.run_wall_times, C.RUN_WALL_TIMES_SQL, ["run_id"]),
     (C.checkpoint_log_agreement, C.CHECKPOINT_LOG_AGREEMENT_SQL, ["checkpoint_id", "mode", "task"]),
+    (C.parallel_merge_overhead, C.PARALLEL_MERGE_OVERHEAD_SQL, ["run_id", "task"]),
 ]
 
 
@@ -42,3 +43,16 @@ def test_hand_events(spark):
     )
     got = {r.checkpoint_id: r.seconds for r in C.durations(events).collect()}
     assert got == {1: None, 3: 1.0, 2: 1.0, 4: 0.0, 6: None}
+
+
+def test_merge_overhead(spark):
+    t0 = dt.datetime(2019, 1, 1)
+    events = [
+        ("sort", 0, 9), ("sort", 1, 4), ("sort", 1, 6), ("sort", 2, 7.5), ("sort", 2, 7.5), ("sort", 3, None),
+        ("filter", 0, 1), ("filter", 4, 3), ("aggregate", 0, 5), ("load", 0, 1), ("load", 1, 1),
+    ]
+    rows = [(10, "parallel", task, rank, s and t0 + dt.timedelta(seconds=s)) for task, rank, s in events]
+    rows.append((11, "parallel", "sort", 1, t0))
+    given = spark.createDataFrame(rows, "run_id long, mode string, task string, worker_rank int, ts timestamp_ntz")
+    got = {r.task: (r.run_id, r.workers, r.worker_spread_seconds, r.merge_seconds) for r in C.merge_overhead(given).collect()}
+    assert got == {"sort": (10, 2, 1.5, 1.5), "filter": (10, 1, 0.0, -2.0)}

@@ -15,6 +15,8 @@ from tests.compare import assert_same_rows
 REPORTS = [
     (trade.continent_share_report, trade.CONTINENT_SHARE_REPORT_SQL, ["level", "continent", "countryorigin_iso3"]),
     (trade.origin_monthly_trend, trade.ORIGIN_MONTHLY_TREND_SQL, ["countryorigin_iso3", "month"]),
+    (trade.chapter_duty_rates, trade.CHAPTER_DUTY_RATES_SQL, ["chapter", "countryorigin_iso3"]),
+    (trade.chapter_origin_dependence, trade.CHAPTER_ORIGIN_DEPENDENCE_SQL, ["chapter"]),
     (profiling.column_profile, profiling.COLUMN_PROFILE_SQL, ["column_name"]),
     (profiling.suspect_value_lines, profiling.SUSPECT_VALUE_LINES_SQL, ["row_no"]),
     (timing.cast_double, timing.CAST_DOUBLE_SQL, ["run_id", "part", "position"]),
@@ -45,6 +47,28 @@ def test_growth_needs_the_month_before(spark):
     ]
 
 
+CODED = "hs_code string, countryorigin_iso3 string, dutiablevaluephp double, dutiestaxes double"
+
+
+def test_duty_rates_are_those_of_the_totals(spark):
+    rows = [
+        ("0101", "CHN", 100.0, 10.0), ("01", "CHN", 300.0, 70.0), ("0199", None, 400.0, 0.0), ("0102", "USA", 0.0, 4.0),
+        ("0102", "USA", None, 5.0), ("1", "CHN", 1.0, 1.0), ("x01", "CHN", 1.0, 1.0), (None, "CHN", 1.0, 1.0), ("02", None, 1.0, 1.0),
+    ]
+    got = {tuple(r) for r in trade.duty_rates(spark.createDataFrame(rows, CODED)).collect()}
+    assert got == {("01", "CHN", 2, 400.0, 80.0, 0.2, 0.105), ("01", "USA", 1, 0.0, 4.0, None, 0.105)}
+
+
+def test_dependence_on_origins(spark):
+    rows = [
+        ("0101", "USA", 20.0, None), ("0102", "USA", 30.0, None), ("01", "CHN", 50.0, None), ("01", "XXX", 900.0, None),
+        ("01", None, 900.0, None), ("01", "JPN", -5.0, None), ("02", "JPN", 7.0, None), ("03", "XXX", 7.0, None),
+    ]
+    countries = spark.createDataFrame([("CHN",), ("USA",), ("JPN",)], "iso3 string")
+    got = {tuple(r) for r in trade.origin_dependence(spark.createDataFrame(rows, CODED), countries).collect()}
+    assert got == {("01", 2, 100.0, "CHN", 0.5, 0.5), ("02", 1, 7.0, "JPN", 1.0, 1.0)}
+
+
 def test_profile_of_odd_values(spark):
     nan = float("nan")
     rows = [("b", 0.0, 1), ("a", -0.0, None), ("b", nan, 1), ("a", None, 3), ("", 2.0, 3), (None, 2.0, 3)]
