@@ -133,12 +133,16 @@ def origin_dependence(lines: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-def chapter_origin_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which kinds of goods come from few countries. Lines with a suspect value are left out, since a
-    single absurd amount would decide a chapter."""
+def plausible_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned extract without the lines whose value is suspect, as one absurd amount would outweigh
+    all others."""
     suspect = suspect_value_lines(spark, tables_dir).select("row_no")
-    lines = clean_import_lines(spark, tables_dir).join(suspect, "row_no", "left_anti")
-    return origin_dependence(lines, read_table(spark, tables_dir, "countries"))
+    return clean_import_lines(spark, tables_dir).join(suspect, "row_no", "left_anti")
+
+
+def chapter_origin_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which kinds of goods come from few countries."""
+    return origin_dependence(plausible_lines(spark, tables_dir), read_table(spark, tables_dir, "countries"))
 
 
 # The same reports in DuckDB's dialect.

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dutyflow.operators import medians
-from dutyflow.plans import profiling, timing, trade
+from dutyflow.plans import importers, profiling, timing, trade
 from tests.compare import assert_same_rows
 
 REPORTS = [
@@ -17,6 +17,8 @@ REPORTS = [
     (trade.origin_monthly_trend, trade.ORIGIN_MONTHLY_TREND_SQL, ["countryorigin_iso3", "month"]),
     (trade.chapter_duty_rates, trade.CHAPTER_DUTY_RATES_SQL, ["chapter", "countryorigin_iso3"]),
     (trade.chapter_origin_dependence, trade.CHAPTER_ORIGIN_DEPENDENCE_SQL, ["chapter"]),
+    (importers.importer_name_groups, importers.IMPORTER_NAME_GROUPS_SQL, ["importer_name"]),
+    (importers.importer_duty_audit, importers.IMPORTER_DUTY_AUDIT_SQL, ["importer"]),
     (profiling.column_profile, profiling.COLUMN_PROFILE_SQL, ["column_name"]),
     (profiling.suspect_value_lines, profiling.SUSPECT_VALUE_LINES_SQL, ["row_no"]),
     (timing.cast_double, timing.CAST_DOUBLE_SQL, ["run_id", "part", "position"]),
@@ -69,6 +71,29 @@ def test_dependence_on_origins(spark):
     assert got == {("01", 2, 100.0, "CHN", 0.5, 0.5), ("02", 1, 7.0, "JPN", 1.0, 1.0)}
 
 
+def test_spellings_of_a_name(spark):
+    nan = float("nan")
+    rows = [
+        ("Acme Corp.", 1.0), ("ACME CORP", 2.0), ("ACME CORP", nan), ("acme-corp", 4.0), ("acme-corp", None), ("Acmé Corp", 8.0),
+        ("--", None), ("-", 1.0), ("", 1.0), (None, 1.0),
+    ]
+    got = {tuple(r) for r in importers.name_groups(spark.createDataFrame(rows, "importer_name string, dutiablevaluephp double")).collect()}
+    acme = ("ACME CORP", 3, 5, 7.0)
+    assert got == {
+        *((name, acme[0], lines, *acme[1:]) for name, lines in (("Acme Corp.", 1), ("ACME CORP", 2), ("acme-corp", 2))),
+        ("Acmé Corp", "Acmé Corp", 1, 1, 1, 8.0), ("--", "--", 1, 1, 1, 0.0), ("-", "-", 1, 1, 1, 1.0), ("", "", 1, 1, 1, 1.0),
+    }
+
+
+def test_duties_against_the_usual_rate(spark):
+    rows = [("a", "01", 100.0, 10.0), ("A", "0102", 100.0, 20.0), ("b", "01", 200.0, 80.0), ("b", "01", 10.0, 9.0), ("b", "x", 1.0, 1.0), ("c", "02", 5.0, 0.0)]
+    lines = spark.createDataFrame(rows, "importer_name string, hs_code string, dutiablevaluephp double, dutiestaxes double")
+    got = {r.importer: tuple(r)[1:] for r in importers.duty_audit(lines, importers.name_groups(lines)).collect()}
+    assert got["A"] == pytest.approx((2, 200.0, 30.0, 40.0, 0.75))
+    assert got["b"] == pytest.approx((2, 210.0, 89.0, 42.0, 89 / 42))
+    assert got["c"] == (1, 5.0, 0.0, 0.0, None)
+
+
 def test_profile_of_odd_values(spark):
     nan = float("nan")
     rows = [("b", 0.0, 1), ("a", -0.0, None), ("b", nan, 1), ("a", None, 3), ("", 2.0, 3), (None, 2.0, 3)]
