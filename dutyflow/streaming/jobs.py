@@ -16,13 +16,11 @@ Result readers turn the output folder back into the table the batch job would gi
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from dutyflow.functions.values import count_values, nan_as_null, value_desc
@@ -226,44 +224,25 @@ def timing_report_stream(
 # ---------------------------------------------------------------- checkpoint events
 
 
-# What the state of a run keeps of each of its events.
-HELD_COLUMNS = {"checkpoint_id": "long", "mode": "string", "task": "string", "worker_rank": "int", "us": "long"}
-
-
-def correct_run(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Adds a run's new events to its state and gives the events whose duration that sets or changes: the
-    new ones and those right after them."""
-    held = pd.DataFrame(dict(zip(HELD_COLUMNS, state.get)) if state.exists else {c: [] for c in HELD_COLUMNS})
-    arrived = pd.concat(arrivals)[[*HELD_COLUMNS]].drop_duplicates("checkpoint_id")
-    arrived = arrived[~arrived["checkpoint_id"].isin(held["checkpoint_id"])]
-    if arrived.empty:
-        return
-    events = pd.concat([held.assign(new=False), arrived.assign(new=True)] if len(held) else [arrived.assign(new=True)])
-    events = events.sort_values(["us", "checkpoint_id"], ignore_index=True)
-    state.update(tuple(events[c].tolist() for c in HELD_COLUMNS))
-    changed = events["new"] | events["new"].shift(fill_value=False)
-    timed = events.assign(run_id=key[0], seconds=events["us"].diff() / 1e6)
-    yield timed[changed][["run_id", *HELD_COLUMNS, "seconds"]]
-
-
 def checkpoint_durations_stream(events: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Step durations from events arriving out of order.
 
-    Spark's state store keeps the events of each run, so a micro-batch touches only the runs it has events
-    of and reads nothing back. It writes the durations that these events set or change; a late event
-    changes the one after it. :func:`read_corrected_durations` keeps the newest duration of each event.
+    A running aggregate keeps the events of each run, so a micro-batch touches only the runs it has events
+    of and reads nothing back. It writes the durations of these runs anew, since a late event changes the
+    one after it. :func:`read_corrected_durations` keeps the newest duration of each event.
     The state never expires, because events may come at any time. A run's state is one row, which suits
     runs of up to some hundred thousand events."""
-    since = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-    dated = events.where(F.col("ts").isNotNull()).select(*EVENT_COLUMNS, F.expr(f"timestampdiff(MICROSECOND, {since}, ts)").alias("us"))
-    columns = ", ".join(f"{name} {kind}" for name, kind in HELD_COLUMNS.items())
-    kept = ", ".join(f"{name} array<{kind}>" for name, kind in HELD_COLUMNS.items())
-    corrected = dated.groupBy("run_id").applyInPandasWithState(
-        correct_run, f"run_id long, {columns}, seconds double", kept, "update", GroupStateTimeout.NoTimeout
-    )
-    timed = corrected.withColumn("ts", F.expr(f"timestampadd(MICROSECOND, us, {since})"))
-    seconds = F.nanvl("seconds", F.lit(None))  # pandas has no other missing number
-    result = timed.select(*EVENT_COLUMNS, seconds.alias("seconds"))
+    kept = F.struct("ts", *(c for c in EVENT_COLUMNS if c not in ("ts", "run_id")))
+    runs = events.where(F.col("ts").isNotNull()).groupBy("run_id").agg(F.sort_array(F.collect_set(kept)).alias("events"))
+    ids = F.col("events.checkpoint_id")
+    once = F.filter("events", lambda event, i: F.array_position(ids, event.checkpoint_id) == i + 1)
+    runs = runs.select("run_id", F.when(F.size(F.array_distinct(ids)) < F.size(ids), once).otherwise(F.col("events")).alias("events"))
+
+    def timed(event: Column, i: Column) -> Column:
+        before = F.get(F.col("events"), i - 1).ts
+        return event.withField("seconds", F.timestamp_diff("MICROSECOND", before, event.ts) / F.lit(1_000_000.0))
+
+    result = runs.select("run_id", F.inline(F.transform("events", timed))).select(*EVENT_COLUMNS, "seconds")
     return _start(result.writeStream.outputMode("update").foreachBatch(_snapshot_writer(output)), checkpoint, available_now)
 
 

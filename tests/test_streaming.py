@@ -155,3 +155,17 @@ def test_durations_after_a_rerun_equal_the_batch_job(spark):
     want = durations(spark.createDataFrame(map(event, range(90)), schema))
     got = S.read_corrected_durations(spark, out).select(*want.columns)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_durations_need_no_python_call_per_run(spark, capsys):
+    src, out, progress = (tempfile.mkdtemp() for _ in range(3))
+    schema = "checkpoint_id long, run_id long, mode string, task string, worker_rank int, ts timestamp_ntz, logged_at timestamp_ntz"
+    at = dt.datetime(2019, 1, 1)
+    rows = [(i, i // 2, "sequential", "load", 0, at + dt.timedelta(seconds=3 * i), at) for i in range(200)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+    query = S.checkpoint_durations_stream(S.file_stream(spark, src, schema, 1), out, progress)
+    S.run_until_caught_up(query)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
+    assert [r.seconds for r in S.read_corrected_durations(spark, out).orderBy("checkpoint_id").collect()] == [None, 3.0] * 100
