@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dutyflow.operators.lineage import reliable_checkpoint
 
 BLOCK_SETS = 1024
+TASK_LINKS = 50_000
 
 
 def star_links(buckets: DataFrame, bucket: str = "bucket", id: str = "id") -> DataFrame:
@@ -26,30 +27,34 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing moves: the larger neighbours of each node are linked to its
     smallest neighbour, then so are the smaller ones. The number of rounds grows with the logarithm
-    of the longest chain, and no round holds more links than there were at first."""
+    of the longest chain, and no round holds more links than there were at first.
+
+    Each step takes as many tasks as there are links for. A round shuffles several times, and each task
+    of a shuffle leaves files, which would outweigh the links of a small graph."""
 
     def to_least(pairs: DataFrame) -> DataFrame:
         """Pairs (node, near): each near linked to the least of its node's neighbourhood."""
         least = pairs.groupBy("node").agg(F.min("near").alias("least")).select(
             "node", F.least("node", "least").alias("least")
         )
-        return pairs.join(least, "node")
+        return pairs.join(least, "node").coalesce(tasks)
 
     links = reliable_checkpoint(
         links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    state = None
+    tasks = links.count() // TASK_LINKS + 1
+    links, state = links.coalesce(tasks), None
     while True:
         both = links.select(F.col("a").alias("node"), F.col("b").alias("near")).union(links.select("b", "a"))
         larger = to_least(both).where("near > node").select(F.col("near").alias("a"), F.col("least").alias("b")).distinct()
-        down = to_least(larger.select(F.col("a").alias("node"), F.col("b").alias("near")))
+        down = to_least(larger.coalesce(tasks).select(F.col("a").alias("node"), F.col("b").alias("near")))
         smaller = (
             down.select(F.col("near").alias("a"), F.col("least").alias("b"))
             .union(down.select("node", "least"))
             .where("a != b")
             .distinct()
         )
-        links = reliable_checkpoint(smaller)
+        links = reliable_checkpoint(smaller.coalesce(tasks))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

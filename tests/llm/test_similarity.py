@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dutyflow.llm import nearest, repeated_lines, similar_documents
+from dutyflow.llm import clusters, nearest, repeated_lines, similar_documents
 from dutyflow.sources.tables import read_table
 
 
@@ -128,3 +128,20 @@ def test_rows_without_an_id_stay_and_repeated_rows_count_once(spark):
     links = {r.doc_id: r.n_links for r in similar_documents.similar_groups(docs).collect()}
     assert links[1] == links[2] == 1
     assert sorted(r.doc_id or 0 for r in similar_documents.keep_one_per_group(docs).collect()) == [0, 0, 1, 1]
+
+
+def test_a_small_graph_takes_few_tasks(spark, monkeypatch):
+    kept, checkpoint = [], clusters.reliable_checkpoint
+    monkeypatch.setattr(clusters, "reliable_checkpoint", lambda df: kept.append(checkpoint(df)) or kept[-1])
+    options = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in options}
+    links = [(i, i + 1) for i in range(0, 60) if i % 20 != 19]
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        found = clusters.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r.id: r.component for r in found} == components({i for pair in links for i in pair}, links)
+    assert {df.rdd.getNumPartitions() for df in kept[1:]} == {1}
