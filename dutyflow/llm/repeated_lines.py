@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dutyflow.llm.clusters import connected_components, exact_links
@@ -25,6 +25,7 @@ SIMILARITY = 0.8
 PLACE_BITS = 7
 VALUES = 1 << PLACE_BITS  # of a signature
 BANDS, BAND_ROWS = 16, 7  # lines of similarity 0.8 share a band with probability 0.98, of 0.9 always
+BAND_GROUPS = 1024  # each is compared in memory: about 70 MB of every 30 GB of text
 MOST_DIFFERENT_BITS = 24  # of 128 that keep one bit of a MinHash value each: under 1 in 10,000 at 0.8
 MIX = np.uint32(0x9E3779B1)
 PASSES = 16
@@ -132,7 +133,10 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
-    """Links (a, b) between distinct lines that share a band and most signature bits."""
+    """Links (a, b) between distinct lines that share a band and most signature bits.
+
+    Bands travel in parcels of many (band, id, 128 bits), which takes far less room and time than a row
+    for each. All entries of a band meet in one of BAND_GROUPS groups."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures, done = Signatures(), set()
@@ -143,17 +147,28 @@ def _candidates(lines: DataFrame) -> DataFrame:
                 done.clear()
             for part in _chunks(new):
                 keys, bits = signatures.of(list(part.values()))
-                ids, bits = np.repeat(list(part), BANDS), np.repeat(bits, BANDS, 0)
-                columns = keys.ravel(), ids, bits[:, 0].copy(), bits[:, 1].copy()
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["band", "id", "bits_1", "bits_2"])
-
-    signed = lines.select("line_id", "line").mapInArrow(sign, "band long, id long, bits_1 long, bits_2 long")
-    first = F.min(F.struct("id", "bits_1", "bits_2")).over(Window.partitionBy("band")).alias("first")
-    paired = signed.select("id", "bits_1", "bits_2", first).where("id != first.id")
-    different = F.bit_count(F.col("bits_1").bitwiseXOR(F.col("first.bits_1"))) + F.bit_count(
-        F.col("bits_2").bitwiseXOR(F.col("first.bits_2"))
-    )
-    return paired.where(different <= MOST_DIFFERENT_BITS).select(F.col("id").alias("a"), F.col("first.id").alias("b")).distinct()
+                entries = np.column_stack([keys.ravel(), np.repeat(list(part), BANDS), np.repeat(bits, BANDS, 0)])
+                group = entries[:, 0] % BAND_GROUPS
+                order = np.argsort(group, kind="stable")
+                groups, starts = np.unique(group[order], return_index=True)
+                parcels = [parcel.tobytes() for parcel in np.split(entries[order], starts[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(parcels)], ["group", "entries"])
+
+    signed = lines.select("line_id", "line").mapInArrow(sign, "group long, entries binary")
+    return signed.groupBy("group").applyInArrow(_band_links, "a long, b long").distinct()
+
+
+def _band_links(group: pa.Table) -> pa.Table:
+    """Links each line to the one of smallest id in its band, if most of their bits agree."""
+    entries = np.frombuffer(b"".join(group["entries"].to_pylist()), np.int64).reshape(-1, 4)
+    band, id, *_ = entries = entries[np.lexsort((entries[:, 1], entries[:, 0]))].T
+    starts = np.flatnonzero(np.append(True, band[1:] != band[:-1]))
+    first = np.repeat(starts, np.diff(starts, append=len(band)))
+    at = np.flatnonzero(id != id[first])
+    first = first[at]
+    different = np.bitwise_count((entries[2:, at] ^ entries[2:, first]).view(np.uint64)).sum(0)
+    near = different <= MOST_DIFFERENT_BITS
+    return pa.table({"a": id[at[near]], "b": id[first[near]]})
 
 
 def _line_groups(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,3 +146,19 @@ def test_a_small_graph_takes_few_tasks(spark, monkeypatch):
             spark.conf.set(name, value)
     assert {r.id: r.component for r in found} == components({i for pair in links for i in pair}, links)
     assert {df.rdd.getNumPartitions() for df in kept[1:]} == {1}
+
+
+def test_lines_are_linked_to_the_first_of_their_band():
+    rng = np.random.default_rng(5)
+    entries = rng.integers(-(2**63), 2**63, (600, 4))
+    entries[:, 0] = rng.integers(-40, 40, 600)
+    entries[::2, 2:] = [-1, 5]  # the bits of every second line agree
+    links = set()
+    for band in set(entries[:, 0].tolist()):
+        rows = sorted(entries[entries[:, 0] == band].tolist(), key=lambda row: row[1])
+        for _, id, *bits in rows[1:]:
+            if sum(((x ^ y) & 2**64 - 1).bit_count() for x, y in zip(bits, rows[0][2:])) <= repeated_lines.MOST_DIFFERENT_BITS:
+                links.add((id, rows[0][1]))
+    parcels = pa.table({"group": [0, 0], "entries": [entries[:250].tobytes(), entries[250:].tobytes()]})
+    got = repeated_lines._band_links(parcels)
+    assert set(zip(got["a"].to_pylist(), got["b"].to_pylist())) == links and links
