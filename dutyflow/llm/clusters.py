@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 from dutyflow.operators.lineage import reliable_checkpoint
 
 BLOCK_SETS = 1024
+PACK_SETS = 256  # of small clusters compared in one call
+FEW_SETS = 8  # are compared pair by pair, without a table of their items
 TASK_LINKS = 50_000
 
 
@@ -63,43 +67,70 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
 
 
-def _local_links(sets: pa.Table, split: int, similarity: float) -> pa.Table:
-    """Per set, its number of similar sets and the smallest id that these lead to. The first ``split``
-    sets are compared with the others, or all with each other if ``split`` is 0."""
-    sets = sets.combine_chunks()
-    ids, sizes = sets["id"].to_numpy(), pc.list_value_length(sets["items"]).to_numpy()
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    _, item, seen = np.unique(pc.list_flatten(sets["items"]).to_numpy(), return_inverse=True, return_counts=True)
+def _item_bits(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of bits per set that tells which of the shared items it holds."""
+    owner = np.repeat(np.arange(len(sets)), [len(items) for items in sets])
+    _, item, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = seen[item] > 1  # an item of one set adds to no intersection
     _, item = np.unique(item[shared], return_inverse=True)
     width = (int(item.max()) if len(item) else 0) // 64 + 1
-    bits = np.zeros((len(ids), width), np.uint64)
+    bits = np.zeros((len(sets), width), np.uint64)
     np.bitwise_or.at(bits, (owner[shared], item // 64), np.uint64(1) << (item % 64).astype(np.uint64))
+    return bits
+
+
+def _n_common(a: np.ndarray, b: np.ndarray) -> int:
+    both = np.sort(np.concatenate([a, b]))
+    return np.count_nonzero(both[1:] == both[:-1])
+
+
+def _local_links(ids: np.ndarray, sets: list[np.ndarray], split: int, similarity: float) -> np.ndarray:
+    """Rows of an id, the smallest id that its similar sets lead to, and their number. The first ``split``
+    sets are compared with the others, or all with each other if ``split`` is 0."""
+    sizes = np.array([len(items) for items in sets])
+    bits = _item_bits(sets) if len(ids) > FEW_SETS else None
     label, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    for i in range(split or len(ids)):
+    for i in range(split or len(ids) - 1):
         near = np.arange(max(split, i + 1), len(ids))
         near = near[np.minimum(sizes[i], sizes[near]) >= similarity * np.maximum(sizes[i], sizes[near])]
-        common = np.bitwise_count(bits[near] & bits[i]).sum(1, dtype=np.int64)
+        if bits is None:
+            common = np.array([_n_common(sets[i], sets[other]) for other in near], np.int64)
+        else:
+            common = np.bitwise_count(bits[near] & bits[i]).sum(1, dtype=np.int64)
         near = near[common >= similarity * (sizes[i] + sizes[near] - common) - 1e-9]
         if len(near):
             links[i] += len(near)
             links[near] += 1
-            joined = np.unique(label[np.append(near, i)])
-            if len(joined) > 1:
-                label[np.isin(label, joined)] = joined[0]
+            joined = np.append(label[near], label[i])
+            label[np.isin(label, joined)] = joined.min()
     least = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(least, label, ids)
-    linked = links > 0
-    return pa.table({"id": ids[linked], "leads_to": least[label][linked], "links": links[linked]})
+    return np.column_stack([ids, least[label], links])[links > 0]
+
+
+def _list_items(lists: pa.ChunkedArray) -> list[np.ndarray]:
+    ends = np.cumsum(pc.list_value_length(lists).to_numpy())
+    return np.split(pc.list_flatten(lists).to_numpy(), ends[:-1])
 
 
-def exact_links(sets: DataFrame, similarity: float) -> DataFrame:
+def exact_links(
+    sets: DataFrame,
+    similarity: float,
+    clusters: DataFrame | None = None,
+    read_items: Callable[[pa.ChunkedArray], list[np.ndarray]] = _list_items,
+) -> DataFrame:
     """For sets (id, cluster, items) the ones that have similar sets in their cluster: (id, leads_to,
     links), with possibly several rows per id whose links add up.
 
     The Jaccard similarity is exact. Clusters are compared block by block, so that a large one is
-    spread over many tasks; a row leads to one other id only, however many links it has."""
-    blocks = sets.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"), F.count("*").alias("n"))
+    spread over many tasks; a row leads to one other id only, however many links it has.
+
+    ``clusters`` (id, cluster) spares counting ``sets``, and lets many small clusters share a call.
+    ``read_items`` turns the column ``items`` into arrays of distinct items, by default from lists."""
+    packs = None if clusters is None else clusters.count() // PACK_SETS + 1
+    blocks = (sets if clusters is None else clusters).groupBy("cluster").agg(
+        F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"), F.count("*").alias("n")
+    )
     placed = sets.join(blocks.where("n > 1"), "cluster").withColumn(
         "block", F.pmod(F.xxhash64("id", F.lit(3)), F.col("blocks")).cast("int")
     )
@@ -110,12 +141,19 @@ def exact_links(sets: DataFrame, similarity: float) -> DataFrame:
 
     def compare(group: pa.Table) -> pa.Table:
         i, j = group["i"][0].as_py(), group["j"][0].as_py()
+        group = group.sort_by([("cluster", "ascending"), ("block", "ascending")])
+        ids, cluster, sets = group["id"].to_numpy(), group["cluster"].to_numpy(), read_items(group["items"])
         if i == j:
-            return _local_links(group, 0, similarity)
-        left, right = (group.filter(pc.equal(group["block"], side)) for side in (i, j))
-        if not len(left) or not len(right):
-            return _local_links(group.slice(0, 1), 0, similarity)
-        return _local_links(pa.concat_tables([left, right]), len(left), similarity)
-
-    pairs = placed.select("cluster", "id", "items", "block", F.inline(others))
-    return pairs.groupBy("cluster", "i", "j").applyInArrow(compare, "id long, leads_to long, links long")
+            starts = np.flatnonzero(np.append(True, cluster[1:] != cluster[:-1])).tolist()
+            found = [_local_links(ids[a:b], sets[a:b], 0, similarity) for a, b in zip(starts, starts[1:] + [len(ids)])]
+        else:
+            split = np.count_nonzero(group["block"].to_numpy() == i)
+            found = [_local_links(ids, sets, split, similarity)] if 0 < split < len(ids) else []
+        links = np.concatenate([np.empty((0, 3), np.int64), *found])
+        return pa.table(dict(zip(("id", "leads_to", "links"), links.T.copy())))
+
+    pack = F.col("cluster") if packs is None else F.when(F.col("blocks") > 1, F.col("cluster")).otherwise(
+        F.pmod(F.xxhash64("cluster"), F.lit(packs))
+    )
+    pairs = placed.select(pack.alias("pack"), "cluster", "id", "items", "block", F.inline(others))
+    return pairs.groupBy("pack", "i", "j").applyInArrow(compare, "id long, leads_to long, links long")

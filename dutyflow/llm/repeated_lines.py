@@ -46,7 +46,8 @@ def char_grams(line: str) -> np.ndarray:
 
 def char_shingles(line: str) -> np.ndarray:
     """The distinct five-character strings of a line, as sorted hashes."""
-    return np.unique(char_grams(line))
+    grams = np.sort(char_grams(line))
+    return grams[np.append(True, grams[1:] != grams[:-1])[: len(grams)]]
 
 
 class Signatures:
@@ -161,6 +162,10 @@ def _candidates(lines: DataFrame) -> DataFrame:
 def _band_links(group: pa.Table) -> pa.Table:
     """Links each line to the one of smallest id in its band, if most of their bits agree."""
     entries = np.frombuffer(b"".join(group["entries"].to_pylist()), np.int64).reshape(-1, 4)
+    order = np.argsort(entries[:, 0])
+    band = entries[order, 0]
+    same = band[1:] == band[:-1]
+    entries = entries[order[np.append(same, False) | np.append(False, same)]]  # most bands hold one line
     band, id, *_ = entries = entries[np.lexsort((entries[:, 1], entries[:, 0]))].T
     starts = np.flatnonzero(np.append(True, band[1:] != band[:-1]))
     first = np.repeat(starts, np.diff(starts, append=len(band)))
@@ -174,16 +179,13 @@ def _band_links(group: pa.Table) -> pa.Table:
 def _line_groups(lines: DataFrame) -> DataFrame:
     """(line_id, group) for the lines that have similar other lines."""
 
-    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [char_shingles(line.as_py()).astype(np.int64) for line in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sets, pa.list_(pa.int64()))], ["id", "cluster", "items"]
-            )
-
-    clusters = connected_components(_candidates(lines)).select(F.col("id").alias("line_id"), F.col("component").alias("cluster"))
-    members = lines.select("line_id", "line").join(broadcast_if_small(clusters), "line_id").groupBy("line_id", "cluster").agg(F.first("line"))
-    links = exact_links(members.mapInArrow(gather, "id long, cluster long, items array<long>"), SIMILARITY)
+    def read_items(column: pa.ChunkedArray) -> list[np.ndarray]:
+        return [char_shingles(line) for line in column.to_pylist()]
+
+    clusters = connected_components(_candidates(lines)).withColumnRenamed("component", "cluster")
+    named = lines.select(F.col("line_id").alias("id"), "line").join(broadcast_if_small(clusters), "id")
+    members = named.groupBy("id", "cluster").agg(F.first("line").alias("items"))
+    links = exact_links(members, SIMILARITY, clusters, read_items)
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("leads_to").alias("b")))
     return groups.select(F.col("id").alias("line_id"), F.col("component").alias("group"))
 

@@ -162,3 +162,27 @@ def test_lines_are_linked_to_the_first_of_their_band():
     parcels = pa.table({"group": [0, 0], "entries": [entries[:250].tobytes(), entries[250:].tobytes()]})
     got = repeated_lines._band_links(parcels)
     assert set(zip(got["a"].to_pylist(), got["b"].to_pylist())) == links and links
+
+
+def test_small_clusters_share_a_call_and_large_ones_are_split(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "BLOCK_SETS", 20)
+    rng, sets, cluster = np.random.default_rng(2), {}, {}
+    for name, size in enumerate([1, 2, 3, 12, 50] * 3 + [2] * 40):
+        items = rng.choice(10_000, 30, replace=False)
+        for _ in range(size):
+            cluster[len(sets)] = name
+            sets[len(sets)] = set(np.delete(items, rng.choice(30, rng.integers(0, 5), replace=False)).tolist())
+    links = [(a, b) for a, b in jaccard_links(sets) if cluster[a] == cluster[b]]
+    rows = [(i, cluster[i], " ".join(map(str, items))) for i, items in sets.items()]
+    given, calls = spark.createDataFrame(rows, "id long, cluster long, items string"), spark.sparkContext.accumulator(0)
+
+    def read_items(column):
+        calls.add(1)
+        return [np.array(text.split(), np.int64) for text in column.to_pylist()]
+
+    found = clusters.exact_links(given, 0.8, given.select("id", "cluster"), read_items).collect()
+    assert calls.value <= len(sets) // clusters.PACK_SETS + 1 + 3 * 6  # three clusters of three blocks
+    lists = given.withColumn("items", F.split("items", " ").cast("array<long>"))
+    for got in found, clusters.exact_links(lists, 0.8).collect():
+        assert components(sets, [(r.id, r.leads_to) for r in got]) == components(sets, links)
+        assert {i: sum(r.links for r in got if r.id == i) for i in sets} == {i: sum(i in pair for pair in links) for i in sets}
